@@ -33,7 +33,7 @@ def weighted_average_parts(value: Column | str, weight: Column | str) -> tuple[C
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as DOUBLE; NULL when the denominator is NULL or 0."""
-    return F.try_divide(numerator, denominator).cast("double")
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
 def weighted_average(value: Column | str, weight: Column | str) -> Column:
