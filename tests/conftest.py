@@ -48,7 +48,7 @@ def scratch():
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, (list, tuple)):
