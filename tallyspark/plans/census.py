@@ -109,7 +109,7 @@ def census_profile(census: DataFrame) -> DataFrame:
 
     Modes are sorted numerically for numeric columns, as text otherwise.
     """
-    counts = _profile_counts(census).cache()
+    counts = _profile_counts(census)
     modes = (profiling.modes_from_counts(counts)
              .groupBy("column_name")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("num"), F.col("value")))).alias("_m"))
@@ -163,6 +163,45 @@ def export_indexed_csv(census: DataFrame, path: str) -> DataFrame:
             .csv(path))
 
 
+CATEGORICAL_COLUMNS = ["workclass", "education", "marital_status", "occupation", "relationship", "race",
+                       "sex", "native_country"]
+
+
+def income_classifier(census: DataFrame, test_every: int = 5, iterations: int = 25,
+                      depth: int = 5, seed: int = 7) -> DataFrame:
+    """Train gradient-boosted trees on the training rows and score the held-out rows.
+
+    Rows whose row_id is divisible by ``test_every`` are held out; the rest
+    train.  Categorical columns are one-hot encoded (unseen or NULL values
+    get their own slot), numeric NULLs take the training median, so every
+    held-out row gets a prediction.  Training and scoring run as Spark ML
+    jobs over the partitions; nothing is gathered to the driver.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    labelled = census.withColumn("_y", (clean_label("income") == HIGH).cast("double"))
+    held_out = F.col("row_id") % test_every == 0
+    train, test = labelled.where(~held_out & F.col("income").isNotNull()), labelled.where(held_out)
+    cats, nums = CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+    stages = [
+        StringIndexer(inputCols=cats, outputCols=[f"_{c}_i" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"_{c}_i" for c in cats], outputCols=[f"_{c}_v" for c in cats],
+                      handleInvalid="keep"),
+        Imputer(inputCols=nums, outputCols=[f"_{c}_f" for c in nums], strategy="median"),
+        VectorAssembler(inputCols=[f"_{c}_v" for c in cats] + [f"_{c}_f" for c in nums],
+                        outputCol="_features", handleInvalid="keep"),
+        GBTClassifier(labelCol="_y", featuresCol="_features", maxIter=iterations, maxDepth=depth, seed=seed),
+    ]
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(test).withColumn("p_high", vector_to_array("probability")[1])
+    return scored.select("row_id",
+                         F.when(F.col("p_high") > 0.5, F.lit(HIGH)).otherwise(F.lit(LOW)).alias("predicted"),
+                         F.col("p_high").cast("double").alias("p_high"))
+
+
 def census_types(census: DataFrame) -> list[tuple[str, str]]:
     types = dict(census.dtypes)
     return [(c, types[c]) for c in DATA_COLUMNS]
@@ -230,6 +269,10 @@ def run_approx_census_medians(spark, folder):
     return approx_census_medians(_census(spark, folder))
 
 
+def run_income_classifier(spark, folder):
+    return income_classifier(_census(spark, folder))
+
+
 def run_census_export_indexed_csv(spark, folder, path: str | None = None):
     return export_indexed_csv(_census(spark, folder), path or scratch_path(spark, "census_csv"))
 

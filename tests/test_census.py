@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import profiling
 from tallyspark.plans import census as C
+from tallyspark.functions.text import clean_label
 from tallyspark.sources.tables import read_table
 
 from conftest import assert_matches_sql
@@ -103,3 +104,26 @@ def test_export_indexed_csv_round_trip(spark, sf001, scratch):
     with open(files[0], newline="") as fh:
         header = next(csv.reader(fh))
     assert header[0] == "" and header[1:] == C.DATA_COLUMNS
+
+
+def test_income_classifier_beats_baselines(spark, sf001):
+    from tallyspark.operators import bayes
+    census = read_table(spark, sf001, "census")
+    pred = C.income_classifier(census)
+    labelled = census.withColumn("label", clean_label("income"))
+    test = labelled.where(F.col("row_id") % 5 == 0)
+    assert pred.count() == test.count()
+    assert pred.where("predicted IS NULL OR p_high < 0 OR p_high > 1").count() == 0
+    assert pred.where("p_high > 0.5 AND predicted <> '>50K'").count() == 0
+    j = pred.join(test.select("row_id", "label"), "row_id")
+    acc = j.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).collect()[0][0]
+    share = test.agg(F.avg((F.col("label") == ">50K").cast("double"))).collect()[0][0]
+    assert acc >= max(share, 1 - share) + 0.05
+    train = census.where(F.col("row_id") % 5 != 0)
+    feats = C.bayes_features()
+    s = bayes.score_rows(test, "row_id", "income", feats, bayes.class_priors(train, "income"),
+                         bayes.class_likelihoods(train, "income", feats), {"lo": C.LOW, "hi": C.HIGH},
+                         keep=["label"])
+    nb = s.agg(F.avg(((F.when(F.col("hi") > F.col("lo"), ">50K").otherwise("<=50K")) == F.col("label"))
+                     .cast("double"))).collect()[0][0]
+    assert acc >= nb - 0.02
