@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_months, month_label, month_start
 from ..functions.money import rounded_percent
 from ..operators.relational import duplicate_keys
+from ..session import checkpoint_root, scratch_path
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
 ORDER_COLUMNS = ["company_id", "orderid", "totalspend", "date_completed_localtime", "userid"]
@@ -207,6 +209,46 @@ def validate_orders(companies: DataFrame, orders: DataFrame) -> DataFrame:
         "valid", F.size("reasons") == 0)
 
 
+def build_vertical_tables(companies: DataFrame, orders: DataFrame, path: str) -> DataFrame:
+    """Write the unified table partitioned by business type and read it back.
+
+    One write produces every vertical: ``<path>/business_type=<t>`` holds
+    exactly the unified rows of type ``t`` (NULL types go to Spark's
+    default partition and so appear only in the unified table).  Reading a
+    vertical is a partition-pruned scan; a rerun replaces everything.
+    """
+    write_table(unified_orders(companies, orders), path, partition_by=["business_type"])
+    return read_unified(orders.sparkSession, path)
+
+
+def read_unified(spark: SparkSession, path: str) -> DataFrame:
+    """The unified table written by ``build_vertical_tables``, columns in order."""
+    return spark.read.parquet(path).select(*UNIFIED_COLUMNS)
+
+
+def read_vertical(spark: SparkSession, path: str, business_type: int) -> DataFrame:
+    """One business type's table: a pruned read of the unified table."""
+    return read_unified(spark, path).where(F.col("business_type") == business_type)
+
+
+def publish_validated_orders(companies: DataFrame, orders: DataFrame, orders_path: str,
+                             quarantine_path: str) -> DataFrame:
+    """Write valid rows to the order table and the rest, with reasons, to quarantine.
+
+    The validated rows are checkpointed once so both writes see the same
+    marking of repeated copies; reruns replace both tables.  Returns both
+    tables read back as one frame in the validation layout.
+    """
+    spark = orders.sparkSession
+    checkpoint_root(spark)
+    checked = validate_orders(companies, orders).checkpoint(eager=True)
+    write_table(checked.where("valid").select(*ORDER_COLUMNS), orders_path)
+    write_table(checked.where("NOT valid"), quarantine_path)
+    valid = spark.read.parquet(orders_path).select(
+        *ORDER_COLUMNS, F.array().cast("array<string>").alias("reasons"), F.lit(True).alias("valid"))
+    return valid.unionByName(spark.read.parquet(quarantine_path))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_cohort_retention(spark: SparkSession, folder: str, business_type: int = 1) -> DataFrame:
@@ -242,6 +284,17 @@ def run_user_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return user_first_purchase(read_table(spark, folder, "shop_orders"))
 
 
+def run_build_vertical_tables(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    return build_vertical_tables(read_table(spark, folder, "companies"), read_table(spark, folder, "shop_orders"),
+                                 path or scratch_path(spark, "unified_orders"))
+
+
+def run_validate_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "validated_orders")
+    return publish_validated_orders(read_table(spark, folder, "companies"), read_table(spark, folder, "shop_orders"),
+                                    f"{root}/orders", f"{root}/quarantine")
+
+
 def run_approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_spend_quantiles(read_table(spark, folder, "companies"),
                                   read_table(spark, folder, "shop_orders"))
@@ -313,6 +366,11 @@ FROM o JOIN companies c ON o.company_id = c.id
 GROUP BY 1, 2, 3
 """
 
+BUILD_VERTICAL_TABLES_SQL = """
+SELECT c.id, c.business_type, c.is_active, s.orderid, s.totalspend, s.date_completed_localtime, s.userid
+FROM shop_orders s JOIN companies c ON s.company_id = c.id
+"""
+
 USER_FIRST_PURCHASE_SQL = """
 WITH o AS (SELECT * FROM shop_orders WHERE userid IS NOT NULL),
 f AS (SELECT userid, min(date_completed_localtime) AS first_order_at,

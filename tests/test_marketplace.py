@@ -106,3 +106,30 @@ def test_user_first_purchase_company_tie(spark):
     got = {r.userid: r for r in m.user_first_purchase(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()}
     assert got[7].first_company_id == 3 and got[7].orders == 4 and got[7].active_months == 2
     assert got[8].first_company_id is None
+
+
+def test_build_vertical_tables(spark, sf001, scratch):
+    from conftest import assert_matches_sql as check
+    path = scratch + "/unified"
+    first = m.run_build_vertical_tables(spark, sf001, path)
+    check(first, sf001, m.BUILD_VERTICAL_TABLES_SQL)
+    n = first.count()
+    m.build_vertical_tables(read_table(spark, sf001, "companies"), read_table(spark, sf001, "shop_orders"), path)
+    unified = m.read_unified(spark, path)
+    assert unified.count() == n
+    parts = [m.read_vertical(spark, path, t) for t in (1, 2, 3)]
+    nulls = unified.where("business_type IS NULL")
+    total = parts[0].union(parts[1]).union(parts[2]).union(nulls)
+    assert total.exceptAll(unified).count() == 0 and unified.exceptAll(total).count() == 0
+    assert parts[0].count() == unified.where("business_type = 1").count()
+
+
+def test_validated_orders_published(spark, sf001, scratch):
+    out = m.run_validate_orders(spark, sf001, scratch + "/v")
+    orders = read_table(spark, sf001, "shop_orders")
+    assert out.count() == orders.count()
+    assert out.drop("reasons", "valid").exceptAll(orders).count() == 0
+    q = spark.read.parquet(scratch + "/v/quarantine")
+    assert q.where("valid").count() == 0 and q.where("size(reasons) = 0").count() == 0
+    repeats = out.where("array_contains(reasons, 'repeat')").count()
+    assert repeats == orders.count() - orders.distinct().count()
