@@ -450,6 +450,32 @@ def approval_lag_by_family(events: DataFrame) -> DataFrame:
         F.avg("lag").cast("double").alias("mean_lag"))
 
 
+def import_remote_event_log(spark: SparkSession, url: str, slices: int = 4,
+                            properties: dict | None = None,
+                            people_boundaries: list[str] | None = None) -> DataFrame:
+    """Read the document log and people from a database in parallel; add author names.
+
+    The log is sliced on ``actual_date``; people are sliced on ranges of
+    ``people_id`` (hexadecimal-looking ids by default).  Names are joined in
+    Spark after the read.
+    """
+    from ..sources.jdbc import read_sliced_by_range, read_sliced_by_text
+
+    props = dict(properties or {})
+    props.setdefault("preferTimestampNTZ", "true")
+    events = read_sliced_by_range(spark, url, "event_log", "actual_date", slices, props)
+    bounds = people_boundaries or ["4", "8", "c"]
+    people = read_sliced_by_text(spark, url, "people", "people_id", bounds, props)
+    names = staff_names(people).select(F.col("staff_id").alias("_sid"), F.col("name").alias("staff"))
+    joined = events.join(names, events["staff_id"] == names["_sid"], "left")
+    return joined.select(*[events[c] for c in EVENT_COLUMNS],
+                         F.coalesce(F.col("staff"), F.lit(NO_DATA)).alias("staff"))
+
+
+EVENT_COLUMNS = ["event_log_id", "people_id", "event_definition_id", "event_name", "staff_id", "approved_by",
+                 "program_name", "actual_date", "expiration_date", "approved_date", "other_description"]
+
+
 # ---------------------------------------------------------------- jobs
 
 def _tables(spark: SparkSession, folder: str):

@@ -249,6 +249,29 @@ def publish_validated_orders(companies: DataFrame, orders: DataFrame, orders_pat
     return valid.unionByName(spark.read.parquet(quarantine_path))
 
 
+def merge_orders(current: DataFrame | None, batch: DataFrame, companies: DataFrame) -> DataFrame:
+    """Upsert a batch of orders into the unified table, keyed by orderid.
+
+    Batch rows are joined to their company and reduced to one row per
+    orderid; current rows whose orderid is in the batch are replaced, the
+    others kept.  The result is a new table version (copy on write), so
+    replaying a batch gives the same table.
+    """
+    incoming = unified_orders(companies, batch).dropDuplicates(["orderid"])
+    if current is None:
+        return incoming
+    kept = current.join(incoming.select("orderid"), "orderid", "left_anti").select(*UNIFIED_COLUMNS)
+    return kept.unionByName(incoming)
+
+
+def merge_into_table(current_path: str | None, batch: DataFrame, companies: DataFrame, out_path: str) -> DataFrame:
+    """Write ``merge_orders`` of the table at ``current_path`` to ``out_path`` and read it back."""
+    spark = batch.sparkSession
+    current = spark.read.parquet(current_path) if current_path else None
+    write_table(merge_orders(current, batch, companies), out_path)
+    return spark.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_cohort_retention(spark: SparkSession, folder: str, business_type: int = 1) -> DataFrame:
