@@ -167,7 +167,7 @@ CATEGORICAL_COLUMNS = ["workclass", "education", "marital_status", "occupation",
                        "sex", "native_country"]
 
 
-def income_classifier(census: DataFrame, test_every: int = 5, iterations: int = 25,
+def income_classifier(census: DataFrame, test_every: int = 5, iterations: int = 15,
                       depth: int = 5, seed: int = 7) -> DataFrame:
     """Train gradient-boosted trees on the training rows and score the held-out rows.
 

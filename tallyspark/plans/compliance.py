@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import OPEN_END, as_date, calendar_months, default_expiry, lookback_bound
 from ..functions.text import short_name
 from ..operators.relational import dense_rank_desc, latest_per_key, union_by_position
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
@@ -282,12 +282,22 @@ def _presence(enrol: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 class _Inputs:
-    """Enrolments with their key and the ranked documents, built once per run."""
+    """Enrolments with their key and the ranked documents, built once per run.
 
-    def __init__(self, roster: DataFrame, events: DataFrame, people: DataFrame, as_of):
+    With ``shared`` (jobs that evaluate every document type), both are
+    checkpointed into the shared checkpoint folder: the ranking runs once,
+    every status branch reads the stored result, and a lost executor
+    recomputes from those files instead of the whole lineage.
+    """
+
+    def __init__(self, roster: DataFrame, events: DataFrame, people: DataFrame, as_of, shared: bool = False):
         self.as_of = as_date(as_of)
         self.enrol = _with_key(roster_in_scope(roster, self.as_of))
         self.docs = document_history(events, people)
+        if shared:
+            checkpoint_root(events.sparkSession)
+            self.enrol = self.enrol.checkpoint(eager=True)
+            self.docs = self.docs.checkpoint(eager=True)
 
 
 def _public(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -362,7 +372,7 @@ def compliance_report(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     newest documents exist), sorted, so ties are kept without multiplying
     across document types.
     """
-    i = _Inputs(roster, events, people, as_of)
+    i = _Inputs(roster, events, people, as_of, shared=True)
     long = all_statuses(i)
     detail = F.struct(*[F.col(c) for c in LONG_COLUMNS[6:]])
     per_doc = long.groupBy("_ek", "client_people_id", "program", "document").agg(
@@ -386,14 +396,14 @@ def publish_compliance_report(roster, events, people, path: str, as_of=DEFAULT_A
 
 def status_counts(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct enrolments per (program, document, status)."""
-    long = all_statuses(_Inputs(roster, events, people, as_of))
+    long = all_statuses(_Inputs(roster, events, people, as_of, shared=True))
     return long.groupBy("program", "document", "status").agg(
         F.count_distinct(F.struct(*ENROLMENT)).alias("enrolments"))
 
 
 def overdue_worklist(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Overdue documents per enrolment, most overdue first."""
-    i = _Inputs(roster, events, people, as_of)
+    i = _Inputs(roster, events, people, as_of, shared=True)
     long = all_statuses(i).where(F.col("status").isin("Overdue", "Overdue < 60 Days"))
     due = F.when(F.col("document") == "Person Plan", F.add_months("annual_date", 12)).otherwise(F.col("expiration"))
     rows = long.select("client_people_id", "program", "program_start", "document", "status",

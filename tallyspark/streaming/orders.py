@@ -24,9 +24,11 @@ store so that state lives on local disk rather than the executor heap.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.dates import month_start
 from ..operators.relational import latest_per_key
 
+# The per-user state function runs in Python workers; shipping this module by
+# value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -154,7 +160,10 @@ def cohort_delta_stream(orders: DataFrame, companies: DataFrame) -> DataFrame:
                   .join(c, orders["company_id"] == c["id"], "inner")
                   .select("business_type", "userid",
                           (F.year("date_completed_localtime") * 12 + F.month("date_completed_localtime") - 1)
-                          .cast("int").alias("month_idx")))
+                          .cast("int").alias("month_idx"))
+                  .dropDuplicates(["business_type", "userid", "month_idx"]))
+    # Only (vertical, user, month) pairs never seen before reach the Python
+    # state function; repeat orders in known months stop at the JVM dedupe.
     return rows.groupBy("business_type", "userid").applyInPandasWithState(
         _cohort_deltas, DELTA_SCHEMA, MONTHS_STATE, "append", GroupStateTimeout.NoTimeout)
 
