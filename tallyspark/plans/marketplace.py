@@ -22,7 +22,7 @@ from ..functions.dates import calendar_months, month_label, month_start
 from ..functions.money import rounded_percent
 from ..operators.relational import duplicate_keys
 from ..session import checkpoint_root, scratch_path
-from ..sources.sinks import write_table
+from ..sources.sinks import path_exists, remove_folder, write_table
 from ..sources.tables import read_table
 
 ORDER_COLUMNS = ["company_id", "orderid", "totalspend", "date_completed_localtime", "userid"]
@@ -250,12 +250,11 @@ def publish_validated_orders(companies: DataFrame, orders: DataFrame, orders_pat
 
 
 def merge_orders(current: DataFrame | None, batch: DataFrame, companies: DataFrame) -> DataFrame:
-    """Upsert a batch of orders into the unified table, keyed by orderid.
+    """Upsert a batch of orders into unified rows, keyed by orderid.
 
     Batch rows are joined to their company and reduced to one row per
     orderid; current rows whose orderid is in the batch are replaced, the
-    others kept.  The result is a new table version (copy on write), so
-    replaying a batch gives the same table.
+    others kept, so replaying a batch gives the same rows.
     """
     incoming = unified_orders(companies, batch).dropDuplicates(["orderid"])
     if current is None:
@@ -264,12 +263,42 @@ def merge_orders(current: DataFrame | None, batch: DataFrame, companies: DataFra
     return kept.unionByName(incoming)
 
 
-def merge_into_table(current_path: str | None, batch: DataFrame, companies: DataFrame, out_path: str) -> DataFrame:
-    """Write ``merge_orders`` of the table at ``current_path`` to ``out_path`` and read it back."""
+MERGE_PARTITION = "order_month"
+
+
+def merge_into_table(target: str, batch: DataFrame, companies: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the month-partitioned unified table at ``target``.
+
+    Only the months the batch touches are rewritten: their current rows and
+    the batch are merged into a staging folder (made and removed by this
+    call), then swapped in with dynamic partition overwrite.  A completed
+    order's rows are identical wherever they repeat, so an orderid never
+    moves between months and untouched months need no change.  Work is
+    proportional to the batch and its months, not to the whole table.
+    """
     spark = batch.sparkSession
-    current = spark.read.parquet(current_path) if current_path else None
-    write_table(merge_orders(current, batch, companies), out_path)
-    return spark.read.parquet(out_path)
+    month = month_start("date_completed_localtime")
+    current = None
+    if path_exists(spark, target):
+        touched = batch.select(month.alias(MERGE_PARTITION)).distinct()
+        # A semi-join on the partition column lets dynamic partition pruning
+        # read only the touched months of the target.
+        current = (spark.read.parquet(target)
+                        .join(touched, MERGE_PARTITION, "left_semi")
+                        .select(*UNIFIED_COLUMNS))
+    merged = merge_orders(current, batch, companies).withColumn(MERGE_PARTITION, month)
+    staging = scratch_path(spark, "merge-staging")
+    write_table(merged, staging, partition_by=[MERGE_PARTITION])
+    (spark.read.parquet(staging).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic")
+          .partitionBy(MERGE_PARTITION).parquet(target))
+    remove_folder(spark, staging)
+    return read_merged(spark, target)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged unified table, seven columns."""
+    return spark.read.parquet(target).select(*UNIFIED_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
