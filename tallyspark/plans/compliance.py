@@ -460,6 +460,22 @@ def approval_lag_by_family(events: DataFrame) -> DataFrame:
         F.avg("lag").cast("double").alias("mean_lag"))
 
 
+def approval_lag_by_staff(events: DataFrame, people: DataFrame) -> DataFrame:
+    """Approved documents and approval lag (days) per approving staff member.
+
+    Events are reduced per approver before the join to staff names;
+    approvers who are no known staff member are left out.
+    """
+    lag = F.datediff(F.to_date("approved_date"), F.to_date("actual_date"))
+    per = (events.where(F.col("approved_by").isNotNull())
+                 .groupBy(F.col("approved_by").alias("staff_id"))
+                 .agg(F.count(F.lit(1)).alias("approved"), F.count(lag).alias("dated"),
+                      F.percentile(lag, F.lit(0.5)).cast("double").alias("median_lag"),
+                      F.avg(lag).cast("double").alias("mean_lag")))
+    return staff_names(people).join(per, "staff_id").select(
+        "staff_id", F.col("name").alias("staff_name"), "approved", "dated", "median_lag", "mean_lag")
+
+
 def import_remote_event_log(spark: SparkSession, url: str, slices: int = 4,
                             properties: dict | None = None,
                             people_boundaries: list[str] | None = None) -> DataFrame:
@@ -546,6 +562,10 @@ def run_staff_document_counts(spark, folder):
     return staff_document_counts(read_table(spark, folder, "event_log"), read_table(spark, folder, "people"))
 
 
+def run_approval_lag_by_staff(spark, folder):
+    return approval_lag_by_staff(read_table(spark, folder, "event_log"), read_table(spark, folder, "people"))
+
+
 def run_approval_lag_by_family(spark, folder):
     return approval_lag_by_family(read_table(spark, folder, "event_log"))
 
@@ -788,6 +808,19 @@ SELECT p.staff_id,
 FROM people p WHERE p.staff_id IS NOT NULL
 """
 
+APPROVAL_LAG_BY_STAFF_SQL = """
+WITH names AS (
+  SELECT staff_id, min(CASE WHEN last_name IS NULL THEN 'NO DATA'
+                            ELSE last_name || ', ' || coalesce(first_name, '') END) AS name
+  FROM people WHERE staff_id IS NOT NULL GROUP BY staff_id),
+e AS (SELECT approved_by AS staff_id,
+             date_diff('day', CAST(actual_date AS DATE), CAST(approved_date AS DATE)) AS lag
+      FROM event_log WHERE approved_by IS NOT NULL)
+SELECT n.staff_id, n.name AS staff_name, count(*)::BIGINT AS approved, count(lag)::BIGINT AS dated,
+       quantile_cont(lag, 0.5)::DOUBLE AS median_lag, avg(lag)::DOUBLE AS mean_lag
+FROM e JOIN names n USING (staff_id) GROUP BY n.staff_id, n.name
+"""
+
 APPROVAL_LAG_BY_FAMILY_SQL = """
 WITH e AS (
   SELECT regexp_replace(event_name, ' \\(legacy form\\)$', '') AS family, approved_by,

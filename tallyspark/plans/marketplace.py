@@ -114,6 +114,31 @@ def approx_cohort_users(companies: DataFrame, orders: DataFrame, rsd: float = 0.
         .cast("double").alias("retention_pct_approx"))
 
 
+def cohort_revenue_retention(companies: DataFrame, orders: DataFrame) -> DataFrame:
+    """Spend of each first-purchase cohort N months later, as a share of month 0.
+
+    Per business type: repeated order rows count once, guests are left out,
+    a user's cohort is their first order month in that vertical.  Each cell
+    holds the cohort's buyers and spend in that month; spend_pct is the
+    cell's spend as a percentage of the cohort's month-0 spend.
+    """
+    typed = companies.where(F.col("business_type").isNotNull())
+    rows = (_distinct_joined(typed, orders).where(F.col("userid").isNotNull())
+            .select("business_type", "userid", "totalspend",
+                    month_start("date_completed_localtime").alias("_m")))
+    first = rows.groupBy("business_type", "userid").agg(F.min("_m").alias("cohort_start"))
+    cells = (rows.join(first, ["business_type", "userid"])
+                 .groupBy("business_type", "cohort_start",
+                          calendar_months("cohort_start", "_m").alias("retention_month"))
+                 .agg(F.count_distinct("userid").alias("users"),
+                      F.sum("totalspend").cast("decimal(29,4)").alias("spend")))
+    w = Window.partitionBy("business_type", "cohort_start")
+    base = F.max(F.when(F.col("retention_month") == 0, F.col("spend"))).over(w)
+    return cells.select("business_type", "cohort_start", F.col("retention_month").cast("int"), "users", "spend",
+                        (F.try_divide(F.col("spend").cast("double"), base.cast("double")) * 100)
+                        .alias("spend_pct"))
+
+
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     """Order ids present in two or more rows, with the number of rows."""
     return duplicate_keys(orders.select("orderid"), ["orderid"], "occurrences")
@@ -318,6 +343,10 @@ def run_approx_cohort_users(spark: SparkSession, folder: str) -> DataFrame:
                                read_table(spark, folder, "shop_orders"))
 
 
+def run_cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort_revenue_retention(read_table(spark, folder, "companies"), read_table(spark, folder, "shop_orders"))
+
+
 def run_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_order_ids(read_table(spark, folder, "shop_orders"))
 
@@ -390,6 +419,23 @@ SELECT business_type, strftime(cohort, '%m-%Y') AS month, cohort AS cohort_start
 FROM cells ORDER BY business_type, cohort_start, retention_month
 """
 
+COHORT_REVENUE_RETENTION_SQL = """
+WITH o AS (
+  SELECT c.business_type, s.userid, s.totalspend, date_trunc('month', s.date_completed_localtime)::DATE AS m
+  FROM (SELECT DISTINCT * FROM shop_orders) s JOIN companies c ON s.company_id = c.id
+  WHERE c.business_type IS NOT NULL AND s.userid IS NOT NULL),
+f AS (SELECT business_type, userid, min(m) AS cohort FROM o GROUP BY 1, 2),
+cells AS (
+  SELECT o.business_type, f.cohort AS cohort_start,
+         ((year(o.m) - year(f.cohort)) * 12 + month(o.m) - month(f.cohort))::INT AS retention_month,
+         count(DISTINCT o.userid)::BIGINT AS users, sum(o.totalspend)::DECIMAL(29,4) AS spend
+  FROM o JOIN f USING (business_type, userid) GROUP BY 1, 2, 3)
+SELECT business_type, cohort_start, retention_month, users, spend,
+       CASE WHEN b = 0 THEN NULL ELSE spend::DOUBLE / b::DOUBLE * 100 END AS spend_pct
+FROM (SELECT *, max(CASE WHEN retention_month = 0 THEN spend END)
+                  OVER (PARTITION BY business_type, cohort_start) AS b FROM cells)
+"""
+
 DUPLICATE_ORDER_IDS_SQL = """
 SELECT orderid, count(*)::BIGINT AS occurrences
 FROM shop_orders WHERE orderid IS NOT NULL GROUP BY orderid HAVING count(*) >= 2

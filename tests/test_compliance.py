@@ -29,6 +29,7 @@ PEOPLE_SCHEMA = ("people_id STRING, medicaid_number STRING, agency_id_no STRING,
     (P.run_latest_document_per_definition, P.LATEST_DOCUMENT_PER_DEFINITION_SQL, False),
     (P.run_staff_document_counts, P.STAFF_DOCUMENT_COUNTS_SQL, False),
     (P.run_approval_lag_by_family, P.APPROVAL_LAG_BY_FAMILY_SQL, False),
+    (P.run_approval_lag_by_staff, P.APPROVAL_LAG_BY_STAFF_SQL, False),
 ])
 def test_against_sql(spark, sf001, odd, job, sql, ordered):
     for folder in (sf001, odd):

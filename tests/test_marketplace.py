@@ -25,6 +25,7 @@ def ts(y, mo, d=1):
     (m.run_company_order_summary, m.COMPANY_ORDER_SUMMARY_SQL, False),
     (m.run_monthly_spend_by_vertical, m.MONTHLY_SPEND_BY_VERTICAL_SQL, False),
     (m.run_user_first_purchase, m.USER_FIRST_PURCHASE_SQL, False),
+    (m.run_cohort_revenue_retention, m.COHORT_REVENUE_RETENTION_SQL, False),
 ])
 def test_against_sql(spark, sf001, odd, job, sql, ordered):
     for folder in (sf001, odd):
