@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import OPEN_END, as_date, calendar_months, default_expiry, lookback_bound
 from ..functions.text import short_name
-from ..operators.relational import dense_rank_desc, latest_per_key, union_by_position
+from ..operators.relational import dense_rank_desc, union_by_position
 from ..session import checkpoint_root, scratch_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -140,13 +140,6 @@ DOC_COLUMNS = ["event_log_id", "people_id", "event_name", "family", "program_nam
                "expiration", "approved_by", "approved_date", "staff", "rn", "rn_an", "rn_sm"]
 
 
-def _newest(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's single newest dated document, ties to the greatest event_log_id."""
-    dated = docs.where(F.col("actual_date").isNotNull())
-    cols = [c for c in DOC_COLUMNS if c not in keys] + ["actual_date"]
-    return latest_per_key(dated, keys, ["actual_date", "event_log_id"], cols)
-
-
 # ---------------------------------------------------------------- statuses
 
 def _details(mask: Column | None = None) -> list[Column]:
@@ -180,82 +173,111 @@ def _grace_rules(as_of: _dt.date) -> list[tuple[Column, str]]:
     return [(d.between(1, 59), "Overdue < 60 Days")]
 
 
-def _eligibility(enrol: DataFrame, docs: DataFrame, as_of) -> DataFrame:
+DOC_FIELDS = ["event_log_id", "program_name", "plan_date", "expiration", "approved_by", "approved_date", "staff"]
+
+
+def person_picks(docs: DataFrame) -> DataFrame:
+    """Every document pick the statuses need, in one aggregate per person.
+
+    Newest dated picks (care plan, money management, each program plan) are
+    ``max(struct(actual_date, event_log_id, ...))``, so ties go to the
+    greatest id.  Picks that keep ties (eligibility, notice, intake, the
+    annual and semi-annual person plans) are the person's rank-1 rows,
+    gathered as short lists.  One shuffle of the documents serves all
+    eleven document types.
+    """
+    dated = F.col("actual_date").isNotNull()
+    event = F.col("event_name")
+
+    def newest(cond: Column, *extra: Column) -> Column:
+        return F.max(F.when(cond & dated, F.struct("actual_date", *DOC_FIELDS, *extra)))
+
+    def tied(cond: Column) -> Column:
+        return F.collect_list(F.when(cond, F.struct(*DOC_FIELDS)))
+
+    money = event.isin(*FUNDS_EVENTS)
+    other_money = (event == "General Requirement") & F.lower(F.col("plan_type")).startswith("money")
+    funds_scope = F.col("program_name").isNull() | F.col("program_name").isin(*IN_SCOPE_PROGRAMS)
+    form = F.when(money, F.lit("Money")).otherwise(F.lit("Other")).alias("form_type")
+    person_plan = F.col("family") == "Person Plan"
+    aggs = [
+        tied((event == "Eligibility Determination") & (F.col("rn") == 1)).alias("_elig"),
+        newest(event.isin("Care Plan", "Care Plan Update")).alias("_care"),
+        newest((money | other_money) & funds_scope, form).alias("_funds"),
+        *[newest(event.isin(*events)).alias(f"_plan{i}") for i, (_, events, _) in enumerate(PROGRAM_PLANS)],
+        F.collect_list(F.when(person_plan & (F.col("rn_an") == 1), F.struct(F.col("plan_date").alias("d"))))
+        .alias("_annual"),
+        F.collect_list(F.when(person_plan & (F.col("rn_sm") == 1), F.struct(F.col("plan_date").alias("d"))))
+        .alias("_semi"),
+        *[tied((event == d) & (F.col("rn") == 1)).alias(f"_presence{i}") for i, d in enumerate(PRESENCE_DOCUMENTS)],
+    ]
+    return docs.groupBy("people_id").agg(*aggs)
+
+
+def enrolments_with_picks(enrol: DataFrame, docs: DataFrame) -> DataFrame:
+    """In-scope enrolments, each with its client's document picks (one join)."""
+    picks = person_picks(docs)
+    return enrol.join(picks, enrol["client_people_id"] == picks["people_id"], "left").drop("people_id")
+
+
+_BASE = ["_ek"] + ENROLMENT + ["discharged"]
+
+
+def _eligibility(j: DataFrame, as_of) -> DataFrame:
     as_of = as_date(as_of)
-    picked = docs.where((F.col("event_name") == "Eligibility Determination") & (F.col("rn") == 1))
-    j = enrol.join(picked, enrol["client_people_id"] == picked["people_id"], "left")
+    rows = j.select(*_BASE, F.explode_outer("_elig").alias("d")).select(*_BASE, "d.*")
     status = ladder([(F.col("event_log_id").isNull() | F.col("plan_date").isNull(), "Missing"),
                      (F.col("expiration") > F.lit(as_of), "Compliant"),
                      (F.col("discharged"), "N/A Discharged")], "Overdue")
-    return j.select("_ek", *ENROLMENT, F.lit("Eligibility").alias("document"), status.alias("status"),
-                    *_details()).distinct()
+    return rows.select("_ek", *ENROLMENT, F.lit("Eligibility").alias("document"), status.alias("status"),
+                       *_details()).distinct()
 
 
-def _care_plan(enrol: DataFrame, docs: DataFrame, as_of) -> DataFrame:
+def _care_plan(j: DataFrame, as_of) -> DataFrame:
     as_of = as_date(as_of)
-    newest = _newest(docs.where(F.col("event_name").isin("Care Plan", "Care Plan Update")), ["people_id"])
-    j = enrol.join(newest, enrol["client_people_id"] == newest["people_id"], "left")
+    rows = j.select(*_BASE, "_care.*")
     exempt = F.col("program").isin(*CARE_PLAN_EXEMPT)
     status = ladder([(exempt, "N/A"), (F.col("event_log_id").isNull(), "Missing")]
                     + _renewal_rules(as_of) + [(F.col("discharged"), "N/A Discharged")]
                     + _grace_rules(as_of), "Overdue")
-    return j.select("_ek", *ENROLMENT, F.lit("Care Plan").alias("document"), status.alias("status"),
-                    *_details(exempt))
+    return rows.select("_ek", *ENROLMENT, F.lit("Care Plan").alias("document"), status.alias("status"),
+                       *_details(exempt))
 
 
-def _funds(enrol: DataFrame, docs: DataFrame, as_of) -> DataFrame:
+def _funds(j: DataFrame, as_of) -> DataFrame:
     as_of = as_date(as_of)
-    money = F.col("event_name").isin(*FUNDS_EVENTS)
-    other = (F.col("event_name") == "General Requirement") & F.lower(F.col("plan_type")).startswith("money")
-    plans = (docs.where((money | other)
-                        & (F.col("program_name").isNull() | F.col("program_name").isin(*IN_SCOPE_PROGRAMS)))
-                 .withColumn("form_type", F.when(money, F.lit("Money")).otherwise(F.lit("Other"))))
-    newest = latest_per_key(plans.where(F.col("actual_date").isNotNull()), ["people_id"],
-                            ["actual_date", "event_log_id"],
-                            [c for c in DOC_COLUMNS if c != "people_id"] + ["actual_date", "form_type"])
-    j = enrol.join(newest, enrol["client_people_id"] == newest["people_id"], "left")
+    rows = j.select(*_BASE, "_funds.*")
     exempt = F.col("program").isin(*FUNDS_EXEMPT)
     status = ladder([(exempt, "N/A"), (F.col("event_log_id").isNull(), "Missing")]
                     + _renewal_rules(as_of, F.col("form_type") == "Money")
                     + [(F.col("discharged"), "N/A Discharged")] + _grace_rules(as_of), "Overdue")
-    return j.select("_ek", *ENROLMENT, "form_type", F.lit("Funds").alias("document"), status.alias("status"),
-                    *_details(exempt))
-
-
-def _plan_family(event_name: Column) -> Column:
-    expr = None
-    for family, events, _ in PROGRAM_PLANS:
-        cond = event_name.isin(*events)
-        expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
-    return expr
+    return rows.select("_ek", *ENROLMENT, "form_type", F.lit("Funds").alias("document"), status.alias("status"),
+                       *_details(exempt))
 
 
-def _program_plans(enrol: DataFrame, docs: DataFrame, as_of) -> DataFrame:
+def _program_plans(j: DataFrame, as_of) -> DataFrame:
+    """One row per enrolment and plan family; a plan counts only for its own program."""
     as_of = as_date(as_of)
-    typed = docs.withColumn("plan_family", _plan_family(F.col("event_name"))).where(F.col("plan_family").isNotNull())
-    newest = latest_per_key(typed.where(F.col("actual_date").isNotNull()), ["people_id", "plan_family"],
-                            ["actual_date", "event_log_id"],
-                            [c for c in DOC_COLUMNS if c != "people_id"] + ["actual_date"])
-    families = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(p).alias("prefix")) for f, _, p in PROGRAM_PLANS])
-    per_family = enrol.select("*", F.explode(families).alias("_f")).select(
-        "*", F.col("_f.family").alias("document"), F.col("_f.prefix").alias("_prefix")).drop("_f")
-    j = per_family.join(newest, (per_family["client_people_id"] == newest["people_id"])
-                        & (per_family["document"] == newest["plan_family"])
-                        & (per_family["program"] == newest["program_name"]), "left")
+    families = F.array(*[F.struct(F.lit(f).alias("document"), F.lit(prefix).alias("_prefix"),
+                                  F.col(f"_plan{i}").alias("d"))
+                         for i, (f, _, prefix) in enumerate(PROGRAM_PLANS)])
+    rows = j.select(*_BASE, F.explode(families).alias("_f")).select(*_BASE, "_f.document", "_f._prefix", "_f.d")
+    present = F.col("d.event_log_id").isNotNull() & (F.col("d.program_name") == F.col("program"))
+    rows = rows.select(*_BASE, "document", "_prefix",
+                       *[F.when(present, F.col(f"d.{c}")).alias(c) for c in DOC_FIELDS])
     applies = F.col("program").startswith(F.col("_prefix"))
     status = ladder([(~applies, "N/A"), (F.col("discharged"), "N/A Discharged"),
                      (F.col("event_log_id").isNull(), "Missing")]
                     + _renewal_rules(as_of) + _grace_rules(as_of), "Overdue")
-    return j.select("_ek", *ENROLMENT, "document", status.alias("status"), *_details())
+    return rows.select("_ek", *ENROLMENT, "document", status.alias("status"), *_details())
 
 
-def _life_plans(enrol: DataFrame, docs: DataFrame, as_of) -> DataFrame:
+def _life_plans(j: DataFrame, as_of) -> DataFrame:
+    """Every combination of tied annual and semi-annual person plans per enrolment."""
     as_of = as_date(as_of)
-    plans = docs.where(F.col("family") == "Person Plan")
-    annual = plans.where(F.col("rn_an") == 1).select(F.col("people_id").alias("_pa"), F.col("plan_date").alias("A"))
-    semi = plans.where(F.col("rn_sm") == 1).select(F.col("people_id").alias("_ps"), F.col("plan_date").alias("S"))
-    j = (enrol.join(annual, enrol["client_people_id"] == annual["_pa"], "left")
-              .join(semi, enrol["client_people_id"] == semi["_ps"], "left"))
+    rows = (j.select(*_BASE, "_semi", F.explode_outer("_annual").alias("_a"))
+             .select(*_BASE, F.col("_a.d").alias("A"), F.explode_outer("_semi").alias("_s"))
+             .select(*_BASE, "A", F.col("_s.d").alias("S")))
     a, s = F.col("A"), F.col("S")
     due = F.add_months(a, 12)
     m = calendar_months(F.lit(as_of), due)
@@ -265,39 +287,39 @@ def _life_plans(enrol: DataFrame, docs: DataFrame, as_of) -> DataFrame:
                      (F.datediff(F.lit(as_of), a).between(1, 59), "Overdue < 60 Days")], "Overdue")
     months_to_next = (F.when(a.isNull(), 0).when(F.col("discharged"), 99)
                        .when(due < F.lit(as_of), 0).otherwise(m)).cast("int")
-    return j.select("_ek", *ENROLMENT, F.lit("Person Plan").alias("document"), status.alias("status"),
-                    a.alias("annual_date"),
-                    F.when(s.isNull() | (s == a), _open_end()).otherwise(s).alias("semi_date"),
-                    F.when(s.isNull() | (s < a), 1).otherwise(0).cast("int").alias("semi_before_annual"),
-                    months_to_next.alias("months_to_next"))
-
-
-def _presence(enrol: DataFrame, docs: DataFrame) -> DataFrame:
-    picked = docs.where(F.col("event_name").isin(*PRESENCE_DOCUMENTS) & (F.col("rn") == 1))
-    per_doc = enrol.select("*", F.explode(F.array(*[F.lit(d) for d in PRESENCE_DOCUMENTS])).alias("document"))
-    j = per_doc.join(picked, (per_doc["client_people_id"] == picked["people_id"])
-                     & (per_doc["document"] == picked["event_name"]), "left")
+    return rows.select("_ek", *ENROLMENT, F.lit("Person Plan").alias("document"), status.alias("status"),
+                       a.alias("annual_date"),
+                       F.when(s.isNull() | (s == a), _open_end()).otherwise(s).alias("semi_date"),
+                       F.when(s.isNull() | (s < a), 1).otherwise(0).cast("int").alias("semi_before_annual"),
+                       months_to_next.alias("months_to_next"))
+
+
+def _presence(j: DataFrame) -> DataFrame:
+    documents = F.array(*[F.struct(F.lit(d).alias("document"), F.col(f"_presence{i}").alias("docs"))
+                          for i, d in enumerate(PRESENCE_DOCUMENTS)])
+    rows = (j.select(*_BASE, F.explode(documents).alias("_p"))
+             .select(*_BASE, "_p.document", F.explode_outer("_p.docs").alias("d"))
+             .select(*_BASE, "document", "d.*"))
     status = ladder([(F.col("event_log_id").isNull() | F.col("plan_date").isNull(), "Missing")], "Compliant")
-    return j.select("_ek", *ENROLMENT, "document", status.alias("status"), *_details()).distinct()
+    return rows.select("_ek", *ENROLMENT, "document", status.alias("status"), *_details()).distinct()
 
 
 class _Inputs:
-    """Enrolments with their key and the ranked documents, built once per run.
+    """In-scope enrolments joined to their clients' document picks, built once per run.
 
-    With ``shared`` (jobs that evaluate every document type), both are
-    checkpointed into the shared checkpoint folder: the ranking runs once,
-    every status branch reads the stored result, and a lost executor
+    With ``shared`` (jobs that evaluate every document type) the joined
+    enrolments are checkpointed into the shared checkpoint folder, so the
+    ranking and the per-person aggregate run once and a lost executor
     recomputes from those files instead of the whole lineage.
     """
 
     def __init__(self, roster: DataFrame, events: DataFrame, people: DataFrame, as_of, shared: bool = False):
         self.as_of = as_date(as_of)
         self.enrol = _with_key(roster_in_scope(roster, self.as_of))
-        self.docs = document_history(events, people)
+        self.joined = enrolments_with_picks(self.enrol, document_history(events, people))
         if shared:
             checkpoint_root(events.sparkSession)
-            self.enrol = self.enrol.checkpoint(eager=True)
-            self.docs = self.docs.checkpoint(eager=True)
+            self.joined = self.joined.checkpoint(eager=True)
 
 
 def _public(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -306,36 +328,36 @@ def _public(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def eligibility_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
-    return _public(_eligibility(i.enrol, i.docs, i.as_of), STATUS_COLUMNS)
+    return _public(_eligibility(i.joined, i.as_of), STATUS_COLUMNS)
 
 
 def care_plan_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
-    return _public(_care_plan(i.enrol, i.docs, i.as_of), STATUS_COLUMNS)
+    return _public(_care_plan(i.joined, i.as_of), STATUS_COLUMNS)
 
 
 def funds_management_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
     cols = ENROLMENT + ["form_type"] + STATUS_COLUMNS[len(ENROLMENT):]
-    return _public(_funds(i.enrol, i.docs, i.as_of), cols)
+    return _public(_funds(i.joined, i.as_of), cols)
 
 
 def program_plan_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
     cols = ENROLMENT + ["family"] + STATUS_COLUMNS[len(ENROLMENT):]
-    return _public(_program_plans(i.enrol, i.docs, i.as_of).withColumnRenamed("document", "family"), cols)
+    return _public(_program_plans(i.joined, i.as_of).withColumnRenamed("document", "family"), cols)
 
 
 def life_plan_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
-    return _public(_life_plans(i.enrol, i.docs, i.as_of),
+    return _public(_life_plans(i.joined, i.as_of),
                    ENROLMENT + ["status", "annual_date", "semi_date", "semi_before_annual", "months_to_next"])
 
 
 def notice_and_intake_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
     cols = ENROLMENT + ["document"] + STATUS_COLUMNS[len(ENROLMENT):]
-    return _public(_presence(i.enrol, i.docs), cols)
+    return _public(_presence(i.joined), cols)
 
 
 LONG_COLUMNS = ["_ek"] + ENROLMENT + ["document", "status", "last_date", "expiration", "approved_by",
@@ -347,9 +369,8 @@ def all_statuses(i: _Inputs) -> DataFrame:
     """Status rows of every document type in one long layout (NULL where not used)."""
     def fit(df: DataFrame) -> DataFrame:
         return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in LONG_COLUMNS])
-    frames = [_eligibility(i.enrol, i.docs, i.as_of), _care_plan(i.enrol, i.docs, i.as_of),
-              _funds(i.enrol, i.docs, i.as_of), _program_plans(i.enrol, i.docs, i.as_of),
-              _life_plans(i.enrol, i.docs, i.as_of), _presence(i.enrol, i.docs)]
+    frames = [_eligibility(i.joined, i.as_of), _care_plan(i.joined, i.as_of), _funds(i.joined, i.as_of),
+              _program_plans(i.joined, i.as_of), _life_plans(i.joined, i.as_of), _presence(i.joined)]
     typed = []
     for df in frames:
         f = fit(df)
@@ -381,7 +402,8 @@ def compliance_report(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.first("entries"))
     renamed = wide.select("_ek", "client_people_id", "program",
                           *[F.col(f"`{d}`").alias(d.lower().replace(" ", "_")) for d in REPORT_DOCUMENTS])
-    report = i.enrol.join(renamed, ["_ek", "client_people_id", "program"], "left")
+    enrolments = i.joined.select(*ROSTER_COLUMNS, "discharged", "_ek")
+    report = enrolments.join(renamed, ["_ek", "client_people_id", "program"], "left")
     return report.select(*ROSTER_COLUMNS, "discharged",
                          *[d.lower().replace(" ", "_") for d in REPORT_DOCUMENTS],
                          F.lit(i.as_of).alias("as_of"))
