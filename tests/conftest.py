@@ -20,7 +20,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    session = build_session("local[8]", shuffle_partitions=8, extra={"spark.driver.memory": "4g"})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-test-ckpt-"))
     yield session
     session.stop()
