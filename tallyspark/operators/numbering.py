@@ -23,15 +23,18 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_numbe
     """Add ``name`` = start, start + 1, ... following ``order``.
 
     ``order`` should be a total order (unique keys) for a reproducible
-    numbering.  ``partitions`` defaults to the session's shuffle partitions.
+    numbering.  ``partitions`` fixes the number of ranges; by default the
+    session's shuffle partitions, coalesced by AQE for small inputs.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     # Range partitioning samples the order keys, so each partition holds one
-    # contiguous slice of the sorted order.
-    placed = (df.repartitionByRange(n, *order_cols)
+    # contiguous slice of the sorted order.  Without an explicit count AQE
+    # may merge adjacent small ranges, which keeps the slices in order.
+    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
+              else df.repartitionByRange(*order_cols))
+    placed = (ranged
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

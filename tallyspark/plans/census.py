@@ -277,7 +277,7 @@ def run_census_export_indexed_csv(spark, folder, path: str | None = None):
     return export_indexed_csv(_census(spark, folder), path or scratch_path(spark, "census_csv"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements the tests compare with
 
 INCOME_PRIORS_SQL = """
 SELECT income, count(*)::BIGINT AS rows, (count(*) / (SELECT count(*) FROM census))::DOUBLE AS prior

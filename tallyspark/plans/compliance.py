@@ -434,6 +434,25 @@ def overdue_worklist(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
                 .orderBy(F.col("days_overdue").desc(), "client_people_id", "program", "document"))
 
 
+def expiry_outlook(roster, events, people, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Enrolments with a document expiring in each of the next ``months`` months.
+
+    Uses the status rows of every document type; a document counts in the
+    month of its expiration when that falls after ``as_of`` and within the
+    horizon (sentinel dates excluded).  One row per (program, document,
+    expiry month): distinct enrolments and how many of them are already in
+    the six-month warning.
+    """
+    i = _Inputs(roster, events, people, as_of, shared=True)
+    horizon = F.add_months(F.lit(i.as_of), months)
+    long = all_statuses(i).where((F.col("expiration") > F.lit(i.as_of)) & (F.col("expiration") <= horizon)
+                                 & (F.col("expiration") != _open_end()))
+    enrolment = F.struct(*ENROLMENT)
+    return long.groupBy("program", "document", F.trunc("expiration", "month").alias("expiry_month")).agg(
+        F.count_distinct(enrolment).alias("enrolments"),
+        F.count_distinct(F.when(F.col("status") == "Compliant < 6 Months", enrolment)).alias("warned"))
+
+
 # ---------------------------------------------------------------- event-log summaries
 
 def latest_document_per_definition(events: DataFrame) -> DataFrame:
@@ -576,6 +595,10 @@ def run_overdue_worklist(spark, folder):
     return overdue_worklist(*_tables(spark, folder))
 
 
+def run_document_expiry_outlook(spark, folder):
+    return expiry_outlook(*_tables(spark, folder))
+
+
 def run_latest_document_per_definition(spark, folder):
     return latest_document_per_definition(read_table(spark, folder, "event_log"))
 
@@ -592,7 +615,7 @@ def run_approval_lag_by_family(spark, folder):
     return approval_lag_by_family(read_table(spark, folder, "event_log"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements the tests compare with
 
 _ROSTER_SQL = """
 roster AS (

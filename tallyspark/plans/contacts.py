@@ -108,7 +108,7 @@ def run_area_measure_audit(spark, folder):
     return area_measure_audit(_cells(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements the tests compare with
 
 CONTACT_FIELD_EXTRACT_SQL = """
 SELECT record_id,

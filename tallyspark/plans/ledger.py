@@ -92,6 +92,27 @@ def department_revenue(journal: DataFrame, codes=REVENUE_CODES) -> DataFrame:
         .cast("decimal(30,4)").alias("revenue"))
 
 
+def unbalanced_batches(journal: DataFrame) -> DataFrame:
+    """Batches whose debits and credits do not net to zero.
+
+    Identical exported lines count once.  One row per batch (invoice
+    number) with a non-zero difference: lines, invoices, total debit and
+    credit (NULL read as 0) and the difference, largest absolute first.
+    """
+    zero = F.lit(0).cast("decimal(19,4)")
+    rows = journal.select(*JOURNAL_COLUMNS).distinct()
+    agg = rows.groupBy("invoice_number").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("invoice_id").alias("invoices"),
+        F.sum(F.coalesce("debit_amount", zero)).cast("decimal(29,4)").alias("total_debit"),
+        F.sum(F.coalesce("credit_amount", zero)).cast("decimal(29,4)").alias("total_credit"))
+    out = agg.withColumn("difference", (F.col("total_debit") - F.col("total_credit")).cast("decimal(30,4)"))
+    return (out.where(F.col("difference") != 0)
+               .select(F.col("invoice_number").alias("batch"), "lines", "invoices", "total_debit",
+                       "total_credit", "difference")
+               .orderBy(F.abs(F.col("difference")).desc(), "batch"))
+
+
 def vendor_dedupe(invoices: DataFrame) -> DataFrame:
     """One row per (vendor, invoice number, units) with the greatest payer id."""
     return invoices.groupBy("vendor_name", "invoice_number", F.col("units").alias("vendor_units")).agg(
@@ -263,6 +284,10 @@ def run_receivable_donor_lookup(spark, folder):
                                    read_table(spark, folder, "claims"))
 
 
+def run_unbalanced_ledger_batches(spark, folder):
+    return unbalanced_batches(_j(spark, folder))
+
+
 def run_invoice_vendor_dedupe(spark, folder):
     return vendor_dedupe(read_table(spark, folder, "invoices"))
 
@@ -296,7 +321,7 @@ def run_ledger_extract(spark: SparkSession, folder: str) -> DataFrame:
                           read_table(spark, folder, "claims"), read_table(spark, folder, "invoices"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements the tests compare with
 
 _AMOUNT_SQL = "(coalesce(debit_amount, 0) - coalesce(credit_amount, 0))::DECIMAL(21,4)"
 _FY_SQL = "year(CAST(invoice_from_date AS DATE) + INTERVAL 6 MONTH)::INT"
@@ -337,6 +362,16 @@ FROM d WHERE rtrim(gl_code) IN ('4010', '4020', '4030', '4040', '4050', '4060',
 GROUP BY 1, 2, 3
 """
 
+UNBALANCED_LEDGER_BATCHES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM journal_entries),
+a AS (SELECT invoice_number AS batch, count(*)::BIGINT AS lines, count(DISTINCT invoice_id)::BIGINT AS invoices,
+             sum(coalesce(debit_amount, 0))::DECIMAL(29,4) AS total_debit,
+             sum(coalesce(credit_amount, 0))::DECIMAL(29,4) AS total_credit
+      FROM d GROUP BY invoice_number)
+SELECT *, (total_debit - total_credit)::DECIMAL(30,4) AS difference FROM a
+WHERE total_debit <> total_credit ORDER BY abs(total_debit - total_credit) DESC, batch
+"""
+
 INVOICE_VENDOR_DEDUPE_SQL = """
 SELECT vendor_name, invoice_number, units AS vendor_units, max(payor_vendor_id) AS payor_vendor_id
 FROM invoices GROUP BY 1, 2, 3

@@ -182,7 +182,7 @@ def run_loan_report(spark: SparkSession, folder: str, path: str | None = None) -
                        _labels(spark, DEFAULT_QUARTERS), path or scratch_path(spark, "loan_report"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements the tests compare with
 
 QUARTERLY_LOAN_VOLUME_SQL = """
 WITH labels(label) AS (VALUES ('Q4 2014'), ('Q1 2019'), ('Q2 2019'), ('Q3 2019'), ('Q4 2019'),

@@ -381,7 +381,7 @@ def run_approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                                   read_table(spark, folder, "shop_orders"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements the tests compare with
 # Independent DuckDB statements over the same tables, used by the tests.
 
 COHORT_RETENTION_SQL = """

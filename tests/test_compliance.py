@@ -107,3 +107,17 @@ def test_worklist_sorted(spark, sf001):
     rows = P.run_overdue_worklist(spark, sf001).collect()
     keys = [(-r.days_overdue, r.client_people_id, r.program, r.document) for r in rows]
     assert rows and keys == sorted(keys)
+
+
+def test_expiry_outlook_matches_statuses(spark, sf001):
+    from pyspark.sql import functions as F
+    out = P.run_document_expiry_outlook(spark, sf001)
+    rows = out.collect()
+    assert rows and all(r.warned <= r.enrolments for r in rows)
+    months = {r.expiry_month for r in rows}
+    assert min(months) >= dt.date(2021, 7, 1) and max(months) <= dt.date(2022, 7, 1)
+    care = P.run_care_plan_status(spark, sf001).where(
+        (F.col("expiration") > F.lit(dt.date(2021, 7, 1))) & (F.col("expiration") <= F.lit(dt.date(2022, 7, 1))))
+    want = care.select("client_people_id", "program", "program_start", "program_end").distinct().count()
+    got = sum(r.enrolments for r in rows if r.document == "Care Plan")
+    assert got >= want

@@ -22,6 +22,7 @@ from conftest import assert_matches_sql
     (G.run_duplicate_medicaid_numbers, G.DUPLICATE_MEDICAID_NUMBERS_SQL),
     (G.run_repeated_journal_lines, G.REPEATED_JOURNAL_LINES_SQL),
     (G.run_receivable_donor_lookup, G.RECEIVABLE_DONOR_LOOKUP_SQL),
+    (G.run_unbalanced_ledger_batches, G.UNBALANCED_LEDGER_BATCHES_SQL),
 ])
 def test_against_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
