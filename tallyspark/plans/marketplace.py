@@ -22,7 +22,7 @@ from ..functions.dates import calendar_months, month_label, month_start
 from ..functions.money import rounded_percent
 from ..operators.relational import duplicate_keys
 from ..session import checkpoint_root, scratch_path
-from ..sources.sinks import path_exists, remove_folder, write_table
+from ..sources.sinks import path_exists, write_table
 from ..sources.tables import read_table
 
 ORDER_COLUMNS = ["company_id", "orderid", "totalspend", "date_completed_localtime", "userid"]
@@ -295,8 +295,7 @@ def merge_into_table(target: str, batch: DataFrame, companies: DataFrame) -> Dat
     """Upsert ``batch`` into the month-partitioned unified table at ``target``.
 
     Only the months the batch touches are rewritten: their current rows and
-    the batch are merged into a staging folder (made and removed by this
-    call), then swapped in with dynamic partition overwrite.  A completed
+    the batch are merged and swapped in with dynamic partition overwrite.  A completed
     order's rows are identical wherever they repeat, so an orderid never
     moves between months and untouched months need no change.  Work is
     proportional to the batch and its months, not to the whole table.
@@ -312,12 +311,12 @@ def merge_into_table(target: str, batch: DataFrame, companies: DataFrame) -> Dat
                         .join(touched, MERGE_PARTITION, "left_semi")
                         .select(*UNIFIED_COLUMNS))
     merged = merge_orders(current, batch, companies).withColumn(MERGE_PARTITION, month)
-    staging = scratch_path(spark, "merge-staging")
-    write_table(merged, staging, partition_by=[MERGE_PARTITION])
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(MERGE_PARTITION).parquet(target))
-    remove_folder(spark, staging)
+    # Dynamic partition overwrite writes into Spark's own staging folder and
+    # swaps the touched months in at job commit, after every read of them
+    # has finished; a failed job leaves the table as it was.
+    (merged.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(MERGE_PARTITION).parquet(target))
     return read_merged(spark, target)
 
 
