@@ -39,8 +39,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when the session
-    has none (a local test session) is a fresh local folder taken and set.
+    On a cluster this must be set to shared storage, and its absence is an
+    error.  Only a local session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                           "checkpoints and staged tables are written there")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-checkpoint-"))
     return sc.getCheckpointDir()
 

@@ -127,3 +127,31 @@ def test_income_classifier_beats_baselines(spark, sf001):
     nb = s.agg(F.avg(((F.when(F.col("hi") > F.col("lo"), ">50K").otherwise("<=50K")) == F.col("label"))
                      .cast("double"))).collect()[0][0]
     assert acc >= nb - 0.02
+
+
+def test_profile_against_pandas(spark, sf001):
+    import pandas as pd
+    pdf = pd.read_parquet(os.path.join(sf001, "census.parquet"))
+    pdf["native_country"] = pdf["native_country"].str.replace("-", " ", regex=False)
+    meds = {r.column_name: r.median for r in C.run_census_medians(spark, sf001).collect()}
+    means = {r.column_name: r.mean for r in C.run_census_means(spark, sf001).collect()}
+    for col in C.NUMERIC_COLUMNS:
+        values = pdf[col].dropna().astype(float)
+        assert meds[col] == pytest.approx(values.median())
+        assert means[col] == pytest.approx(values.mean(), rel=1e-12)
+    modes = {}
+    for r in C.run_census_modes(spark, sf001).collect():
+        modes.setdefault(r.column_name, set()).add(r.value)
+    for col in C.DATA_COLUMNS:
+        want = {str(int(v)) if col in C.NUMERIC_COLUMNS else v for v in pdf[col].dropna().mode()}
+        assert modes[col] == want, col
+
+
+def test_histogram_counts_sum_to_non_null(spark, sf001):
+    census = read_table(spark, sf001, "census")
+    hist = C.run_census_histograms(spark, sf001)
+    totals = {r.column_name: r.total for r in hist.groupBy("column_name").agg(F.sum("count").alias("total")).collect()}
+    assert totals == {"age": census.where("age IS NOT NULL").count(),
+                      "education_num": census.where("education_num IS NOT NULL").count()}
+    bins = {r.column_name: r.n for r in hist.groupBy("column_name").count().withColumnRenamed("count", "n").collect()}
+    assert bins == {"age": 15, "education_num": 10}
