@@ -4,11 +4,12 @@ Priors are class shares; likelihoods are count(class, value) / count(class)
 with no smoothing and no row for unseen pairs.  Scores are unnormalised:
 prior times the product of the row's likelihoods, 0 for an unseen pair.
 
-Scoring never shuffles the scored rows: each feature's likelihoods become a
-small lookup table (one row per distinct value, one column per class) and
-is joined to the rows; the planner broadcasts such tables once their real
-size is known.  The priors ride along in the first feature's lookup table,
-joined to it on the class, so no one-row cross join is needed.
+Scoring never shuffles the scored rows: the likelihoods become one small
+lookup table (one row per distinct feature value, one column per class),
+checkpointed once and joined to the rows per feature; the planner
+broadcasts it once its real size is known.  The priors ride along in the
+first feature's factors, joined on the class, so no one-row cross join is
+needed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def class_priors(df: DataFrame, label: str) -> DataFrame:
     """(label, rows, prior) per non-NULL class; NULL labels count in the total."""
@@ -54,30 +57,47 @@ def class_likelihoods(df: DataFrame, label: str, features: dict[str, object]) ->
         (F.col("rows") / F.col("_class_rows")).cast("double").alias("likelihood"))
 
 
+def lookup_table(priors: DataFrame, likelihoods: DataFrame, label: str, classes: dict[str, str],
+                 first_feature: str) -> DataFrame:
+    """(feature, value, one factor column per class) for scoring.
+
+    The factor is the likelihood; for ``first_feature`` it is multiplied by
+    the class prior (joined on the class), so a score is the product of one
+    factor per feature.  One row per distinct feature value.
+    """
+    lk = likelihoods.join(priors.select(label, "prior"), label, "left")
+    factor = F.when(F.col("feature") == first_feature, F.col("likelihood") * F.col("prior")) \
+              .otherwise(F.col("likelihood"))
+    return lk.groupBy("feature", "value").agg(
+        *[F.max(F.when(F.col(label) == cls, factor)).alias(out) for out, cls in classes.items()])
+
+
+BROADCAST_ROWS = 2_000_000  # lookup rows (distinct feature values) up to which it is broadcast
+
+
 def score_rows(df: DataFrame, id_col: str, label: str, features: dict[str, object],
                priors: DataFrame, likelihoods: DataFrame, classes: dict[str, str],
-               keep: list[str] | None = None) -> DataFrame:
+               keep: list[str] | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Unnormalised score per row and class: prior * product of likelihoods.
 
     ``classes`` maps an output column name to a class value.  A row with a
-    NULL in any feature scores NULL for every class.
+    NULL in any feature scores NULL for every class.  The lookup table (one
+    row per distinct feature value) is checkpointed once and its rows
+    counted: up to ``broadcast_rows`` it is broadcast, so the scored rows
+    are never shuffled; beyond that the joins stay shuffle joins.
     """
     keep = keep or []
+    names = list(features)
+    checkpoint_root(df.sparkSession)
+    table = lookup_table(priors, likelihoods, label, classes, names[0]).checkpoint(eager=True)
+    small = table.count() <= broadcast_rows
     rows = df.select(id_col, *keep, *[(F.col(c) if isinstance(c, str) else c).cast("string").alias(f"_v_{n}")
                                      for n, c in features.items()])
-    names = list(features)
-    prior_of = priors.select(F.col(label), F.col("prior"))
     score = None
     for i, name in enumerate(names):
-        lk = likelihoods.where(F.col("feature") == name).select(label, "value", "likelihood")
-        if i == 0:
-            lk = lk.join(prior_of, label).select(label, "value",
-                                                 (F.col("likelihood") * F.col("prior")).alias("likelihood"))
-        lookup = (lk.groupBy("value")
-                    .agg(*[F.max(F.when(F.col(label) == cls, F.col("likelihood"))).alias(f"_{out}_{i}")
-                           for out, cls in classes.items()])
-                    .withColumnRenamed("value", f"_v_{name}"))
-        rows = rows.join(lookup, f"_v_{name}", "left")
+        lookup = table.where(F.col("feature") == name).select(
+            F.col("value").alias(f"_v_{name}"), *[F.col(out).alias(f"_{out}_{i}") for out in classes])
+        rows = rows.join(F.broadcast(lookup) if small else lookup, f"_v_{name}", "left")
         factors = {out: F.coalesce(F.col(f"_{out}_{i}"), F.lit(0.0)) for out in classes}
         score = factors if score is None else {o: score[o] * factors[o] for o in classes}
     missing = None
