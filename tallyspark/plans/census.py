@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_label
 from ..operators import bayes, profiling
 from ..operators.numbering import number_rows
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources.tables import read_table
 
 DATA_COLUMNS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
@@ -107,20 +107,26 @@ def census_means(census: DataFrame) -> DataFrame:
 def census_profile(census: DataFrame) -> DataFrame:
     """One row per column: median and mean (numeric columns) and all tied modes.
 
-    Modes are sorted numerically for numeric columns, as text otherwise.
+    The per-column value counts are computed and checkpointed once; one
+    aggregate over them gives median, mean and the top count, and a second
+    pass picks the values at the top count.  Modes are sorted numerically
+    for numeric columns, as text otherwise.
     """
-    counts = _profile_counts(census)
-    modes = (profiling.modes_from_counts(counts)
-             .groupBy("column_name")
-             .agg(F.array_sort(F.collect_list(F.struct(F.col("num"), F.col("value")))).alias("_m"))
-             .select("column_name", F.transform("_m", lambda s: s["value"]).alias("modes")))
-    meds = profiling.medians_from_counts(counts)
-    means = (counts.where(F.col("num").isNotNull()).groupBy("column_name")
-                   .agg((F.sum(F.col("num") * F.col("count")) / F.sum("count")).alias("mean")))
+    checkpoint_root(census.sparkSession)
+    counts = _profile_counts(census).checkpoint(eager=True)
+    numeric_count = F.when(F.col("num").isNotNull(), F.col("count"))
+    stats = counts.groupBy("column_name").agg(
+        F.percentile(F.col("num"), F.lit(0.5), F.col("count")).alias("median"),
+        F.try_divide(F.sum(F.col("num") * F.col("count")), F.sum(numeric_count)).alias("mean"),
+        F.max("count").alias("_top"))
+    modes = (counts.join(stats.select("column_name", "_top"), "column_name")
+                   .where(F.col("count") == F.col("_top"))
+                   .groupBy("column_name")
+                   .agg(F.array_sort(F.collect_list(F.struct(F.col("num"), F.col("value")))).alias("_m"))
+                   .select("column_name", F.transform("_m", lambda s: s["value"]).alias("modes")))
     names = census.sparkSession.createDataFrame([(c, i) for i, c in enumerate(DATA_COLUMNS)],
                                                 "column_name STRING, _i INT")
-    out = (names.join(meds, "column_name", "left").join(means, "column_name", "left")
-                .join(modes, "column_name", "left"))
+    out = names.join(stats, "column_name", "left").join(modes, "column_name", "left")
     return out.orderBy("_i").select("column_name", F.col("median").cast("double"),
                                     F.col("mean").cast("double"), "modes")
 
