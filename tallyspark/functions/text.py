@@ -80,3 +80,17 @@ def contains_marker(value: Column | str, marker: str) -> Column:
     if marker == "":
         return v.isNotNull() & (F.length(v) > 0)
     return v.contains(marker)
+
+
+def last_with_marker(columns: list[Column | str], marker: str) -> Column:
+    """Across a row's ordered cells, the trimmed last one holding ``marker``; '' if none.
+
+    The wide-row form of marker extraction: ``columns`` are one sheet
+    row's cells from left to right.
+    """
+    cells = F.array(*[_col(c) for c in columns])
+    if marker == "":
+        hits = F.filter(cells, lambda c: c.isNotNull() & (F.length(c) > 0))
+    else:
+        hits = F.filter(cells, lambda c: c.contains(marker))
+    return F.coalesce(F.trim(F.try_element_at(hits, F.lit(-1))), F.lit(""))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_label
 from ..operators import bayes, profiling
-from ..operators.numbering import number_rows
+from ..sources import csv as csv_source
 from ..session import checkpoint_root, scratch_path
 from ..sources.tables import read_table
 
@@ -155,12 +155,7 @@ def export_indexed_csv(census: DataFrame, path: str) -> DataFrame:
     and the files are written in index order.  Returns the files read back
     with ``idx`` and the census types.
     """
-    numbered = number_rows(with_country_blanks(census), ["row_id"], name="idx", start=0)
-    out = numbered.select(F.col("idx").alias(""), *DATA_COLUMNS).sortWithinPartitions("")
-    (out.write.mode("overwrite")
-        .option("header", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+    csv_source.export_indexed_csv(with_country_blanks(census), ["row_id"], path, columns=DATA_COLUMNS)
     schema = "idx BIGINT, " + ", ".join(f"{c} {t}" for c, t in census_types(census))
     return (census.sparkSession.read.schema(schema)
             .option("header", True).option("escape", '"')

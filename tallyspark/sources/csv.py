@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.numbering import number_rows
 from .sinks import replace_table
 
 # Local timestamps in exports: date, time and an optional microsecond fraction.
@@ -62,3 +63,22 @@ def load_with_dictionary(spark: SparkSession, csv_path: str, dictionary_path: st
     if len(df.columns) != len(names):
         raise ValueError(f"dictionary names {len(names)} columns, the data has {len(df.columns)}")
     return df.toDF(*names)
+
+
+def export_indexed_csv(df: DataFrame, order: list, path: str, columns: list[str] | None = None,
+                       index_name: str = "") -> None:
+    """Write headered CSV with a leading 0-based index following ``order``.
+
+    ``columns`` (default: all) are written after the index; the ordering
+    columns need not be among them.  The index is numbered without a
+    single-task window; files are written in index order.  Values with
+    commas or quotes are quoted (quotes doubled), NULL is an empty field,
+    and blanks around values are kept.
+    """
+    numbered = number_rows(df, order, name="_idx", start=0)
+    out = (numbered.select(F.col("_idx").alias(index_name), *(columns or df.columns))
+                   .sortWithinPartitions(index_name))
+    (out.write.mode("overwrite")
+        .option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path))

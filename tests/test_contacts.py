@@ -46,3 +46,11 @@ def test_block_stack_law(spark, sf001):
     assert [r.stacked_row for r in rows] == list(range(1, len(rows) + 1))
     assert [(r.block, r.record_id) for r in rows] == sorted((r.block, r.record_id) for r in rows)
     assert len({len(r.cells) for r in rows}) == 1
+
+
+def test_wide_row_marker_extraction(spark):
+    df = spark.createDataFrame([("a@x", " b@y ", "c"), (None, "#12", "www.site")], "c1 STRING, c2 STRING, c3 STRING")
+    got = [tuple(r) for r in df.select(T.last_with_marker(["c1", "c2", "c3"], "@"),
+                                       T.last_with_marker(["c1", "c2", "c3"], "#"),
+                                       T.last_with_marker(["c1", "c2", "c3"], "")).collect()]
+    assert got == [("b@y", "", "c"), ("", "#12", "www.site")]
