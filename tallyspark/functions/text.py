@@ -94,3 +94,18 @@ def last_with_marker(columns: list[Column | str], marker: str) -> Column:
     else:
         hits = F.filter(cells, lambda c: c.contains(marker))
     return F.coalesce(F.trim(F.try_element_at(hits, F.lit(-1))), F.lit(""))
+
+
+def like_any(value: Column | str, patterns: list[str], negate: bool = False,
+             case_insensitive: bool = True) -> Column:
+    """SQL LIKE against any of ``patterns`` (``%`` and ``_`` wildcards), optionally negated.
+
+    Case-insensitive by default, as text comparisons usually are in the
+    source databases.  NULL text gives NULL, so a negated filter drops it too.
+    """
+    v = _col(value)
+    tests = [v.ilike(p) if case_insensitive else v.like(p) for p in patterns]
+    hit = tests[0]
+    for t in tests[1:]:
+        hit = hit | t
+    return ~hit if negate else hit

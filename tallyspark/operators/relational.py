@@ -78,3 +78,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
     rest = [c for c in right.columns if c not in keys]
     return left.join(right, cond, how).select(left["*"], *[right[c] for c in rest])
+
+
+def stack_frames(frames: list[DataFrame], column_prefix: str = "c") -> DataFrame:
+    """Append blocks by column position, widest block deciding the width.
+
+    Each block's columns become ``c1..cN`` (cast to text, padded with NULLs),
+    tagged with the block's index (1-based); duplicates are kept.  Row order
+    within a block is not defined by a DataFrame, so callers that need it
+    number rows from an ordering column afterwards.
+    """
+    width = max(len(f.columns) for f in frames)
+    names = [f"{column_prefix}{i + 1}" for i in range(width)]
+    parts = []
+    for b, f in enumerate(frames, start=1):
+        cols = [F.col(c).cast("string") for c in f.columns]
+        cols += [F.lit(None).cast("string")] * (width - len(cols))
+        parts.append(f.select(F.lit(b).alias("block"), *[c.alias(n) for c, n in zip(cols, names)]))
+    return union_by_position(parts)

@@ -37,3 +37,20 @@ def test_retention_unchanged_by_repartitioning(spark, sf001):
     base = m.cohort_retention_by_vertical(companies, orders)
     moved = m.cohort_retention_by_vertical(companies.repartition(3), orders.repartition(11, "userid"))
     assert base.exceptAll(moved).count() == 0 and moved.exceptAll(base).count() == 0
+
+
+def test_stack_frames_pads_and_tags(spark):
+    from tallyspark.operators.relational import stack_frames
+    a = spark.createDataFrame([("x", "y"), ("x", "y")], "p STRING, q STRING")
+    b = spark.createDataFrame([("z", 1, "w")], "p STRING, n INT, r STRING")
+    out = stack_frames([a, b])
+    assert out.columns == ["block", "c1", "c2", "c3"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", "y", None), (1, "x", "y", None), (2, "z", "1", "w")]
+
+
+def test_like_any(spark):
+    from tallyspark.functions.text import like_any
+    df = spark.createDataFrame([("Annual Plan",), ("semi-annual",), ("Other",), (None,)], "t STRING")
+    got = [tuple(r) for r in df.select(like_any("t", ["%annual%"]), like_any("t", ["ann%", "oth%"], negate=True),
+                                       like_any("t", ["%Annual%"], case_insensitive=False)).collect()]
+    assert got == [(True, False, True), (True, True, False), (False, False, False), (None, None, None)]
