@@ -12,8 +12,8 @@ left off without losing or double-counting rows:
   ``<path>/batch_id=<n>`` through ``foreachBatch``; a replayed batch
   overwrites its own folder, so the changelog stays exact.
   ``read_changelog`` returns the newest row per key.
-* ``start_cohort_counts``: per (vertical, user) state of order months in
-  ``applyInPandasWithState``.  When a late order moves a user to an
+* ``start_cohort_counts``: per-user order months kept in
+  ``applyInPandasWithState`` state, keyed by (vertical, user hash bucket).  When a late order moves a user to an
   earlier cohort, the old cells get -1 and the new cells +1; the deltas go
   to the exactly-once file sink and ``read_cohort_counts`` sums them.
 
@@ -123,38 +123,56 @@ def read_latest_documents(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- cohort counts
 
 DELTA_SCHEMA = "business_type INT, cohort_month INT, retention_month INT, delta INT"
-MONTHS_STATE = "months ARRAY<INT>"
+BUCKET_STATE = "users ARRAY<BIGINT>, months ARRAY<ARRAY<INT>>"
+STATE_BUCKETS = 1024  # state keys per business type; about users / 100 keeps each key small
 
 
-def _cohort_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Cell changes of one (business_type, user) when new order months arrive.
-
-    Months are month indexes (year * 12 + month - 1).  The state holds the
-    user's distinct months so far.
-    """
-    business_type = key[0]
-    old = set(state.get[0]) if state.exists else set()
-    new = set(old)
-    for pdf in batches:
-        new.update(int(m) for m in pdf["month_idx"].dropna())
-    added = new - old
-    if not added:
-        return
-    rows = []
+def _user_deltas(business_type: int, old: set, new: set) -> list[tuple]:
+    """Cell changes when a user's distinct months grow from ``old`` to ``new``."""
     old_cohort = min(old) if old else None
     new_cohort = min(new)
     if old_cohort == new_cohort:
-        rows += [(business_type, new_cohort, m - new_cohort, 1) for m in sorted(added)]
-    else:
-        if old_cohort is not None:
-            rows += [(business_type, old_cohort, m - old_cohort, -1) for m in sorted(old)]
-        rows += [(business_type, new_cohort, m - new_cohort, 1) for m in sorted(new)]
-    state.update((sorted(new),))
-    yield pd.DataFrame(rows, columns=["business_type", "cohort_month", "retention_month", "delta"])
+        return [(business_type, new_cohort, m - new_cohort, 1) for m in sorted(new - old)]
+    rows = []
+    if old_cohort is not None:
+        rows += [(business_type, old_cohort, m - old_cohort, -1) for m in sorted(old)]
+    rows += [(business_type, new_cohort, m - new_cohort, 1) for m in sorted(new)]
+    return rows
 
 
-def cohort_delta_stream(orders: DataFrame, companies: DataFrame) -> DataFrame:
-    """Cell deltas from a stream of orders joined to the static companies table."""
+def _bucket_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Cell changes of the users of one (business_type, bucket) with new months.
+
+    Months are month indexes (year * 12 + month - 1).  The state holds the
+    bucket's users and each user's distinct months so far.
+    """
+    business_type = key[0]
+    known = {}
+    if state.exists:
+        users, months = state.get
+        known = {u: set(ms) for u, ms in zip(users, months)}
+    incoming = pd.concat(list(batches), ignore_index=True)
+    rows = []
+    for user, months in incoming.groupby("userid")["month_idx"]:
+        old = known.get(user, set())
+        new = old | {int(m) for m in months}
+        if new != old:
+            rows += _user_deltas(business_type, old, new)
+            known[user] = new
+    if rows:
+        state.update((list(known), [sorted(ms) for ms in known.values()]))
+        yield pd.DataFrame(rows, columns=["business_type", "cohort_month", "retention_month", "delta"])
+
+
+def cohort_delta_stream(orders: DataFrame, companies: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Cell deltas from a stream of orders joined to the static companies table.
+
+    State is keyed by (business_type, hash bucket of the user), so one
+    Python call serves every user of a bucket with new months in a
+    micro-batch.  ``buckets`` is fixed for the life of a checkpoint; size it
+    to the expected users / 100 so a bucket's state stays small (the default
+    suits about a hundred thousand users; raise it for larger user bases).
+    """
     c = companies.where(F.col("business_type").isNotNull()).select("id", "business_type")
     rows = (orders.where(F.col("userid").isNotNull())
                   .join(c, orders["company_id"] == c["id"], "inner")
@@ -164,13 +182,14 @@ def cohort_delta_stream(orders: DataFrame, companies: DataFrame) -> DataFrame:
                   .dropDuplicates(["business_type", "userid", "month_idx"]))
     # Only (vertical, user, month) pairs never seen before reach the Python
     # state function; repeat orders in known months stop at the JVM dedupe.
-    return rows.groupBy("business_type", "userid").applyInPandasWithState(
-        _cohort_deltas, DELTA_SCHEMA, MONTHS_STATE, "append", GroupStateTimeout.NoTimeout)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64("userid"), F.lit(buckets)))
+    return bucketed.groupBy("business_type", "_bucket").applyInPandasWithState(
+        _bucket_deltas, DELTA_SCHEMA, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_cohort_counts(orders: DataFrame, companies: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    writer = (cohort_delta_stream(orders, companies).writeStream.format("parquet").outputMode("append")
+                        available_now: bool = True, buckets: int = STATE_BUCKETS) -> StreamingQuery:
+    writer = (cohort_delta_stream(orders, companies, buckets).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     return _start(writer, available_now).start()
 
