@@ -279,7 +279,9 @@ def merge_orders(current: DataFrame | None, batch: DataFrame, companies: DataFra
 
     Batch rows are joined to their company and reduced to one row per
     orderid; current rows whose orderid is in the batch are replaced, the
-    others kept, so replaying a batch gives the same rows.
+    others kept, so replaying a batch gives the same rows.  Only the batch
+    is shuffled: its order ids meet the current rows in an anti-join that
+    the planner broadcasts while the batch is small.
     """
     incoming = unified_orders(companies, batch).dropDuplicates(["orderid"])
     if current is None:
