@@ -91,19 +91,20 @@ def cohort_retention_by_vertical(companies: DataFrame, orders: DataFrame) -> Dat
 def approx_cohort_users(companies: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cohort cells per vertical with HyperLogLog++ user estimates.
 
-    The cohort of each user is still exact (a min per user); only the
-    per-cell distinct count is a mergeable sketch, so no per-user month sets
-    are built.
+    Each user's cohort is exact, from the same per-user month sets as the
+    exact report (reduced map-side, so no order row is joined back); the
+    per-cell user count is a mergeable sketch, so cells from many tasks or
+    runs combine without distinct sets.
     """
     typed = companies.where(F.col("business_type").isNotNull())
-    rows = (unified_orders(typed, orders)
-            .where(F.col("userid").isNotNull())
-            .select("business_type", "userid", month_start("date_completed_localtime").alias("_m")))
-    first = rows.groupBy("business_type", "userid").agg(F.min("_m").alias("cohort_start"))
-    cells = (rows.join(first, ["business_type", "userid"])
-                 .groupBy("business_type", "cohort_start",
-                          calendar_months("cohort_start", "_m").alias("retention_month"))
-                 .agg(F.approx_count_distinct("userid", rsd).alias("users_approx")))
+    months = (unified_orders(typed, orders).where(F.col("userid").isNotNull())
+              .select("business_type", "userid", month_start("date_completed_localtime").alias("_m")))
+    per_user = months.groupBy("business_type", "userid").agg(F.array_sort(F.collect_set("_m")).alias("_ms"))
+    entries = per_user.select("business_type", "userid", F.col("_ms")[0].alias("cohort_start"),
+                              F.explode("_ms").alias("_m"))
+    cells = (entries.groupBy("business_type", "cohort_start",
+                             calendar_months("cohort_start", "_m").alias("retention_month"))
+                    .agg(F.approx_count_distinct("userid", rsd).alias("users_approx")))
     w = Window.partitionBy("business_type", "cohort_start")
     base = F.max(F.when(F.col("retention_month") == 0, F.col("users_approx"))).over(w)
     return cells.select(
@@ -114,31 +115,6 @@ def approx_cohort_users(companies: DataFrame, orders: DataFrame, rsd: float = 0.
         .cast("double").alias("retention_pct_approx"))
 
 
-def cohort_revenue_retention(companies: DataFrame, orders: DataFrame) -> DataFrame:
-    """Spend of each first-purchase cohort N months later, as a share of month 0.
-
-    Per business type: repeated order rows count once, guests are left out,
-    a user's cohort is their first order month in that vertical.  Each cell
-    holds the cohort's buyers and spend in that month; spend_pct is the
-    cell's spend as a percentage of the cohort's month-0 spend.
-    """
-    typed = companies.where(F.col("business_type").isNotNull())
-    rows = (_distinct_joined(typed, orders).where(F.col("userid").isNotNull())
-            .select("business_type", "userid", "totalspend",
-                    month_start("date_completed_localtime").alias("_m")))
-    first = rows.groupBy("business_type", "userid").agg(F.min("_m").alias("cohort_start"))
-    cells = (rows.join(first, ["business_type", "userid"])
-                 .groupBy("business_type", "cohort_start",
-                          calendar_months("cohort_start", "_m").alias("retention_month"))
-                 .agg(F.count_distinct("userid").alias("users"),
-                      F.sum("totalspend").cast("decimal(29,4)").alias("spend")))
-    w = Window.partitionBy("business_type", "cohort_start")
-    base = F.max(F.when(F.col("retention_month") == 0, F.col("spend"))).over(w)
-    return cells.select("business_type", "cohort_start", F.col("retention_month").cast("int"), "users", "spend",
-                        (F.try_divide(F.col("spend").cast("double"), base.cast("double")) * 100)
-                        .alias("spend_pct"))
-
-
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     """Order ids present in two or more rows, with the number of rows."""
     return duplicate_keys(orders.select("orderid"), ["orderid"], "occurrences")
