@@ -36,3 +36,16 @@ def test_vertical_filter_reaches_company_scan(spark, sf001):
 def test_no_python_in_batch_jobs(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
+
+
+def test_bayes_scoring_scans_census_once(spark, sf001):
+    text = plan_text(census.run_income_bayes_scores(spark, sf001))
+    assert text.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in text
+    assert text.count("Scan parquet") == 1
+
+
+def test_compliance_documents_shuffled_once_per_key(spark, sf001):
+    text = plan_text(compliance.run_eligibility_status(spark, sf001))
+    people_shuffles = [line for line in text.splitlines()
+                       if "Exchange hashpartitioning(people_id" in line]
+    assert len(people_shuffles) == 2  # ranks by (person, family), picks by person
