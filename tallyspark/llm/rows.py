@@ -42,7 +42,7 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(gone, same, "left_anti")
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about ``most_bytes`` of text (one row at least)."""
     for batch in batches:
         column = batch.column(text)
@@ -59,9 +59,10 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most_bytes: in
 
 
 def map_texts(df: DataFrame, piece: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-              most_bytes: int = 4 << 20) -> DataFrame:
+              most_bytes: int = 1 << 20) -> DataFrame:
     """Apply ``piece`` to byte-bounded slices of ``df`` (which has a column ``text``) inside Spark's tasks."""
     def run(batches):
         for part in slices(batches, most_bytes=most_bytes):
             yield piece(part)
+        pa.default_memory_pool().release_unused()  # Spark keeps the worker for later tasks
     return df.mapInArrow(run, schema)

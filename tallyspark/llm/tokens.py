@@ -9,6 +9,7 @@ not met yet go through the tokenizer.
 from __future__ import annotations
 
 import functools
+import json
 import os
 
 import numpy as np
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END = 1
-# Distinct words remembered in a worker before it starts afresh (about 100 MB).
-REMEMBERED = 500_000
+# Distinct words remembered in a worker before it starts afresh (about 50 MB).
+REMEMBERED = 200_000
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _WORD = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -40,12 +41,16 @@ def encoder(content: str) -> Encoder:
 
 
 class Encoder:
-    """Ids of texts by a tokenizer whose words never reach across white space, and which ignores case if ``lower``."""
+    """Ids of texts by a byte-level tokenizer whose words never reach across white space, and which ignores case if ``lower``."""
 
     def __init__(self, content: str, lower: bool = True):
         self.tokenizer = Tokenizer.from_str(content)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() < 1 << 16 else "<u4")
         self.lower = lower
+        # A word of small ASCII letters needs neither normalising nor splitting, only its bytes' symbols.
+        simple = json.loads(content)
+        simple |= {"normalizer": None, "pre_tokenizer": simple["pre_tokenizer"]["pretokenizers"][-1]}
+        self.simple = Tokenizer.from_str(json.dumps(simple))
         self.known: dict[bytes, bytes] = {}
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -72,8 +77,11 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
+        plain = [w for w in new if w.isalpha() and w.islower()]
+        rest = [w for w in new if not (w.isalpha() and w.islower())]
+        for tokenizer, part in ((self.simple, plain), (self.tokenizer, rest)):
+            for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, self.dtype).tobytes()
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ BUCKET_BITS = 20
 THRESHOLD = 0.7
 # Everything but letters counts as a gap between words.
 _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256)).lower()
-_STEP = 1 << 20
+_STEP = 1 << 18
 
 
 def ngram_buckets(texts: list[str | None], table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +69,7 @@ def _features(docs: DataFrame, table: np.ndarray | None = None) -> DataFrame:
         offsets = np.searchsorted(row, np.arange(part.num_rows + 1))
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(feature, pa.int32()))
         return pa.RecordBatch.from_arrays([part.column("label"), lists], names=["label", "features"])
-    return map_texts(docs, piece, "label int, features array<int>", most_bytes=1 << 20)
+    return map_texts(docs, piece, "label int, features array<int>")
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000) -> DataFrame:
@@ -129,8 +129,10 @@ def train(rows: DataFrame, most_features: int = 5_000, least_texts: int = 3) ->
     def scaled(features):
         return Vectors.sparse(len(ratios), features, ratios[features])
 
+    # Stored before the next Python step, so that no task needs two Python workers at once.
+    found = durable(_features(rows, model.table()))
     fitted = LogisticRegression(maxIter=60, regParam=1e-4, standardization=False, aggregationDepth=2).fit(
-        durable(_features(rows, model.table()).select(F.col("label").cast("double").alias("label"), scaled("features").alias("features"))))
+        durable(found.select(F.col("label").cast("double").alias("label"), scaled("features").alias("features"))))
     return ToxicityModel(buckets, ratios * fitted.coefficients.toArray(), float(fitted.intercept))
 
 
@@ -140,7 +142,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches):
         table = model.table()
-        for part in slices(batches, most_bytes=1 << 20):
+        for part in slices(batches):
             scores = pa.array(model.score(part.column("text").to_pylist(), table))
             yield pa.RecordBatch.from_arrays([*part.columns, scores], names=[*part.schema.names, "toxicity"])
 
