@@ -328,7 +328,7 @@ def _public(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def eligibility_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
-    return _public(_eligibility(i.joined, i.as_of), STATUS_COLUMNS)
+    return _public(_eligibility(i.joined, i.as_of), STATUS_COLUMNS).distinct()
 
 
 def care_plan_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -357,7 +357,7 @@ def life_plan_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
 def notice_and_intake_status(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(roster, events, people, as_of)
     cols = ENROLMENT + ["document"] + STATUS_COLUMNS[len(ENROLMENT):]
-    return _public(_presence(i.joined), cols)
+    return _public(_presence(i.joined), cols).distinct()
 
 
 LONG_COLUMNS = ["_ek"] + ENROLMENT + ["document", "status", "last_date", "expiration", "approved_by",
@@ -437,16 +437,17 @@ def overdue_worklist(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
 def expiry_outlook(roster, events, people, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     """Enrolments with a document expiring in each of the next ``months`` months.
 
-    Uses the status rows of every document type; a document counts in the
-    month of its expiration when that falls after ``as_of`` and within the
-    horizon (sentinel dates excluded).  One row per (program, document,
+    Uses the status rows of every document type that apply; a document counts
+    in the month of its expiration (for a person plan, twelve months after the
+    annual date) when that falls after ``as_of`` and within the horizon.  One row per (program, document,
     expiry month): distinct enrolments and how many of them are already in
     the six-month warning.
     """
     i = _Inputs(roster, events, people, as_of, shared=True)
     horizon = F.add_months(F.lit(i.as_of), months)
-    long = all_statuses(i).where((F.col("expiration") > F.lit(i.as_of)) & (F.col("expiration") <= horizon)
-                                 & (F.col("expiration") != _open_end()))
+    due = F.when(F.col("document") == "Person Plan", F.add_months("annual_date", 12)).otherwise(F.col("expiration"))
+    long = all_statuses(i).where(~F.col("status").startswith("N/A")).withColumn("expiration", due).where(
+        (F.col("expiration") > F.lit(i.as_of)) & (F.col("expiration") <= horizon))
     enrolment = F.struct(*ENROLMENT)
     return long.groupBy("program", "document", F.trunc("expiration", "month").alias("expiry_month")).agg(
         F.count_distinct(enrolment).alias("enrolments"),

@@ -28,6 +28,8 @@ from ..sources.tables import read_table
 ORDER_COLUMNS = ["company_id", "orderid", "totalspend", "date_completed_localtime", "userid"]
 UNIFIED_COLUMNS = ["id", "business_type", "is_active", "orderid", "totalspend",
                    "date_completed_localtime", "userid"]
+UNIFIED_SCHEMA = ("id BIGINT, business_type INT, is_active BOOLEAN, orderid BIGINT, totalspend DECIMAL(19,4), "
+                  "date_completed_localtime TIMESTAMP_NTZ, userid BIGINT")
 
 
 def unified_orders(companies: DataFrame, orders: DataFrame) -> DataFrame:
@@ -88,13 +90,13 @@ def cohort_retention_by_vertical(companies: DataFrame, orders: DataFrame) -> Dat
     return retention_from_cells(cells, ["business_type"])
 
 
-def approx_cohort_users(companies: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cohort_users(companies: DataFrame, orders: DataFrame) -> DataFrame:
     """Cohort cells per vertical with HyperLogLog++ user estimates.
 
     Each user's cohort is exact, from the same per-user month sets as the
-    exact report (reduced map-side, so no order row is joined back); the
-    per-cell user count is a mergeable sketch, so cells from many tasks or
-    runs combine without distinct sets.
+    exact report (reduced map-side, so no order row is joined back). As each
+    user then stands once in a cell, a plain count is exact and cheaper than a
+    sketch.
     """
     typed = companies.where(F.col("business_type").isNotNull())
     months = (unified_orders(typed, orders).where(F.col("userid").isNotNull())
@@ -104,7 +106,7 @@ def approx_cohort_users(companies: DataFrame, orders: DataFrame, rsd: float = 0.
                               F.explode("_ms").alias("_m"))
     cells = (entries.groupBy("business_type", "cohort_start",
                              calendar_months("cohort_start", "_m").alias("retention_month"))
-                    .agg(F.approx_count_distinct("userid", rsd).alias("users_approx")))
+                    .agg(F.count(F.lit(1)).alias("users_approx")))
     w = Window.partitionBy("business_type", "cohort_start")
     base = F.max(F.when(F.col("retention_month") == 0, F.col("users_approx"))).over(w)
     return cells.select(
@@ -248,8 +250,8 @@ def build_vertical_tables(companies: DataFrame, orders: DataFrame, path: str) ->
 
 
 def read_unified(spark: SparkSession, path: str) -> DataFrame:
-    """The unified table written by ``build_vertical_tables``, columns in order."""
-    return spark.read.parquet(path).select(*UNIFIED_COLUMNS)
+    """The unified table written by ``build_vertical_tables``, columns in order; it may hold no rows."""
+    return spark.read.schema(UNIFIED_SCHEMA).parquet(path).select(*UNIFIED_COLUMNS)
 
 
 def read_vertical(spark: SparkSession, path: str, business_type: int) -> DataFrame:
@@ -307,12 +309,9 @@ def merge_into_table(target: str, batch: DataFrame, companies: DataFrame) -> Dat
     month = month_start("date_completed_localtime")
     current = None
     if path_exists(spark, target):
-        touched = batch.select(month.alias(MERGE_PARTITION)).distinct()
-        # A semi-join on the partition column lets dynamic partition pruning
-        # read only the touched months of the target.
-        current = (spark.read.parquet(target)
-                        .join(touched, MERGE_PARTITION, "left_semi")
-                        .select(*UNIFIED_COLUMNS))
+        # One date per month of the batch, as literals, so that the scan lists no other partition.
+        touched = [r[0] for r in batch.select(month).distinct().collect()]
+        current = _read_merged_months(spark, target).where(F.col(MERGE_PARTITION).isin(touched)).select(*UNIFIED_COLUMNS)
     merged = merge_orders(current, batch, companies).withColumn(MERGE_PARTITION, month)
     # Dynamic partition overwrite writes into Spark's own staging folder and
     # swaps the touched months in at job commit, after every read of them
@@ -324,8 +323,12 @@ def merge_into_table(target: str, batch: DataFrame, companies: DataFrame) -> Dat
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The merged unified table, seven columns."""
-    return spark.read.parquet(target).select(*UNIFIED_COLUMNS)
+    """The merged unified table, seven columns; it may hold no rows."""
+    return _read_merged_months(spark, target).select(*UNIFIED_COLUMNS)
+
+
+def _read_merged_months(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(f"{UNIFIED_SCHEMA}, {MERGE_PARTITION} DATE").parquet(target)
 
 
 # ---------------------------------------------------------------- jobs

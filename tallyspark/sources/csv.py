@@ -53,16 +53,16 @@ def load_with_dictionary(spark: SparkSession, csv_path: str, dictionary_path: st
     """Headerless CSV named from the dictionary, with types inferred from the data.
 
     Inference reads the data once more; columns whose fields are all
-    integers become INT, the rest STRING.
+    integers become INT, the rest STRING, with their text as it stands.
     """
     names = read_dictionary(spark, dictionary_path)
-    df = (spark.read.option("header", False).option("inferSchema", True)
-               .option("escape", '"').option("mode", "FAILFAST")
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(csv_path))
-    if len(df.columns) != len(names):
-        raise ValueError(f"dictionary names {len(names)} columns, the data has {len(df.columns)}")
-    return df.toDF(*names)
+    reader = (spark.read.option("header", False).option("escape", '"').option("mode", "FAILFAST")
+                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    found = reader.option("inferSchema", True).csv(csv_path).dtypes
+    if len(found) != len(names):
+        raise ValueError(f"dictionary names {len(names)} columns, the data has {len(found)}")
+    schema = ", ".join(f"{column} {'INT' if kind == 'int' else 'STRING'}" for column, kind in found)
+    return reader.option("inferSchema", False).schema(schema).csv(csv_path).toDF(*names)
 
 
 def export_indexed_csv(df: DataFrame, order: list, path: str, columns: list[str] | None = None,
