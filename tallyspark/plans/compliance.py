@@ -876,3 +876,42 @@ SELECT family, count(*)::BIGINT AS documents, count(approved_by)::BIGINT AS appr
   count(lag)::BIGINT AS dated, quantile_cont(lag, 0.5)::DOUBLE AS median_lag, avg(lag)::DOUBLE AS mean_lag
 FROM e GROUP BY family
 """
+
+
+# ---------------------------------------------------------------- requirement texts
+
+REQUIREMENT_EVENTS = ("Person Plan", "Person Plan (legacy form)", "General Requirement")
+
+
+def requirement_text_audit(events: DataFrame) -> DataFrame:
+    """Requirement texts that the text patterns miss or class twice, for correction at the source.
+
+    A text should be exactly one of annual (holds "Initial" or "Annual"), semi
+    (holds "Semi") or money (begins with "Money"), letter case ignored.
+    """
+    text = F.col("other_description")
+    classes = F.array_compact(F.array(
+        F.when(text.ilike("%initial%") | text.ilike("%annual%"), F.lit("annual")),
+        F.when(text.ilike("%semi%"), F.lit("semi")),
+        F.when(text.ilike("money%"), F.lit("money"))))
+    texts = events.where(F.col("event_name").isin(*REQUIREMENT_EVENTS)).groupBy("event_name", "other_description").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_distinct("people_id").alias("clients"))
+    return texts.select("event_name", "other_description", classes.alias("classes"), "documents", "clients") \
+        .where(F.size("classes") != 1)
+
+
+def run_requirement_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return requirement_text_audit(read_table(spark, folder, "event_log"))
+
+
+REQUIREMENT_TEXT_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT event_name, other_description,
+         list_filter([CASE WHEN other_description ILIKE '%initial%' OR other_description ILIKE '%annual%' THEN 'annual' END,
+                      CASE WHEN other_description ILIKE '%semi%' THEN 'semi' END,
+                      CASE WHEN other_description ILIKE 'money%' THEN 'money' END], lambda x: x IS NOT NULL) AS classes,
+         count(*) AS documents, count(DISTINCT people_id) AS clients
+  FROM event_log WHERE event_name IN ('Person Plan', 'Person Plan (legacy form)', 'General Requirement')
+  GROUP BY event_name, other_description)
+WHERE len(classes) <> 1
+"""

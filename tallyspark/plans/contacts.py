@@ -160,3 +160,43 @@ SELECT row_number() OVER (ORDER BY block, record_id)::BIGINT AS stacked_row, blo
   list_concat(cells, list_resize([]::VARCHAR[], (SELECT width FROM w) - len(cells))) AS cells
 FROM r
 """
+
+
+# ---------------------------------------------------------------- directory
+
+DIRECTORY_MARKERS = {"email": "@", "phone": "(", "web": "www.", "address": "Suite"}
+
+
+def contact_directory(cells: DataFrame, default: str = "NO DATA") -> DataFrame:
+    """One finished contact per record; the town is what follows the address's last comma.
+
+    Missing and empty fields hold ``default``, and ``gaps`` counts them.
+    """
+    town = F.when(F.contains("address", F.lit(",")), F.trim(F.substring_index("address", ",", -1)))
+    found = extract_fields(cells, DIRECTORY_MARKERS).withColumn("town", F.coalesce(town, F.lit("")))
+    fields = [*DIRECTORY_MARKERS, "town"]
+    gaps = sum((F.when(F.col(f) == "", 1).otherwise(0) for f in fields), F.lit(0))
+    return found.select("record_id", *[F.when(F.col(f) == "", F.lit(default)).otherwise(F.col(f)).alias(f) for f in fields],
+                        gaps.cast("int").alias("gaps"))
+
+
+def run_contact_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return contact_directory(read_table(spark, folder, "contact_cells"))
+
+
+CONTACT_DIRECTORY_SQL = """
+WITH fields AS (
+  SELECT record_id,
+         max((position, trim(value))) FILTER (contains(value, '@'))[2] AS email,
+         max((position, trim(value))) FILTER (contains(value, '('))[2] AS phone,
+         max((position, trim(value))) FILTER (contains(value, 'www.'))[2] AS web,
+         max((position, trim(value))) FILTER (contains(value, 'Suite'))[2] AS address
+  FROM contact_cells GROUP BY record_id),
+towns AS (SELECT *, CASE WHEN contains(address, ',') THEN trim(split_part(address, ',', -1)) END AS town FROM fields)
+SELECT record_id, coalesce(nullif(email, ''), 'NO DATA') AS email, coalesce(nullif(phone, ''), 'NO DATA') AS phone,
+       coalesce(nullif(web, ''), 'NO DATA') AS web, coalesce(nullif(address, ''), 'NO DATA') AS address,
+       coalesce(nullif(town, ''), 'NO DATA') AS town,
+       (coalesce(email, '') = '')::INT + (coalesce(phone, '') = '')::INT + (coalesce(web, '') = '')::INT
+       + (coalesce(address, '') = '')::INT + (coalesce(town, '') = '')::INT AS gaps
+FROM towns
+"""

@@ -423,3 +423,44 @@ FROM j LEFT JOIN people p ON j.people_id = p.people_id
        LEFT JOIN s ON j.invoice_number = s.batch AND p.agency_id_no = s.agency_id_no
 WHERE rtrim(j.gl_code) IN ('1210', '1290')
 """
+
+
+# ---------------------------------------------------------------- receivables by age
+
+def receivables_aging(journal: DataFrame, invoices: DataFrame, as_of=_dt.date(2021, 7, 1)) -> DataFrame:
+    """What each payer still owes at ``as_of``, by the days since the earliest service of an invoice.
+
+    Repeated ledger lines count once. Invoices without a known payer form a row
+    of their own, and those without any date stand in ``undated``.
+    """
+    lines = journal.where(F.rtrim("gl_code").isin("1210", "1290")).distinct()
+    owed = F.sum(F.coalesce("debit_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0)))
+    balances = lines.groupBy("invoice_id").agg(
+        owed.alias("amount"), F.datediff(F.lit(as_of), F.to_date(F.min("invoice_from_date"))).alias("age"))
+    joined = balances.join(invoices.select("invoice_id", "vendor_name"), "invoice_id", "left")
+
+    def total(where: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("amount"))), F.lit(0)).cast("decimal(31,4)").alias(name)
+
+    age = F.col("age")
+    return joined.groupBy("vendor_name").agg(
+        F.count_if(F.col("amount") != 0).alias("open_invoices"), total(F.lit(True), "balance"), total(age <= 30, "to_30"),
+        total(age.between(31, 60), "to_60"), total(age.between(61, 90), "to_90"), total(age > 90, "over_90"),
+        total(age.isNull(), "undated"))
+
+
+def run_receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return receivables_aging(read_table(spark, folder, "journal_entries"), read_table(spark, folder, "invoices"))
+
+
+RECEIVABLES_AGING_SQL = """
+WITH balances AS (
+  SELECT invoice_id, sum(coalesce(debit_amount, 0) - coalesce(credit_amount, 0)) AS amount,
+         date_diff('day', min(invoice_from_date)::DATE, DATE '2021-07-01') AS age
+  FROM (SELECT DISTINCT * FROM journal_entries) WHERE rtrim(gl_code) IN ('1210', '1290') GROUP BY invoice_id)
+SELECT vendor_name, count(*) FILTER (amount <> 0) AS open_invoices, sum(amount) AS balance,
+       coalesce(sum(amount) FILTER (age <= 30), 0) AS to_30, coalesce(sum(amount) FILTER (age BETWEEN 31 AND 60), 0) AS to_60,
+       coalesce(sum(amount) FILTER (age BETWEEN 61 AND 90), 0) AS to_90, coalesce(sum(amount) FILTER (age > 90), 0) AS over_90,
+       coalesce(sum(amount) FILTER (age IS NULL), 0) AS undated
+FROM balances LEFT JOIN invoices USING (invoice_id) GROUP BY vendor_name
+"""
