@@ -8,14 +8,14 @@ left off without losing or double-counting rows:
   ``dropDuplicates`` on ``orderid`` (no watermark, so late rows are never
   dropped) into the exactly-once file sink.
 * ``start_monthly_spend`` and ``start_latest_documents``: stateful
-  aggregations in update mode.  Each micro-batch's changed rows go to
-  ``<path>/batch_id=<n>`` through ``foreachBatch``; a replayed batch
-  overwrites its own folder, so the changelog stays exact.
-  ``read_changelog`` returns the newest row per key.
-* ``start_cohort_counts``: per-user order months kept in
-  ``applyInPandasWithState`` state, keyed by (vertical, user hash bucket).  When a late order moves a user to an
-  earlier cohort, the old cells get -1 and the new cells +1; the deltas go
-  to the exactly-once file sink and ``read_cohort_counts`` sums them.
+  aggregations in update mode.  Each micro-batch's changed rows go to a
+  folder of their own through ``foreachBatch``; a replayed batch overwrites
+  its own folder, so the changelog stays exact.  Every ``WHOLE_EVERY``-th
+  batch writes the current row of every key instead, and ``read_changelog``
+  starts there, so its work doesn't grow with the number of batches.
+* ``start_cohort_counts``: each (vertical, user, order month) goes once to
+  the exactly-once file sink.  ``read_cohort_counts`` counts cohorts from
+  these months, so a late order moves its user to the earlier cohort.
 
 State grows with the distinct keys (order ids, users, client and document
 pairs); ``use_rocksdb_state`` switches the session to the RocksDB state
@@ -24,22 +24,13 @@ store so that state lives on local disk rather than the executor heap.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import month_start
 from ..operators.relational import latest_per_key
-
-# The per-user state function runs in Python workers; shipping this module by
-# value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ..plans.marketplace import cohort_cells
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -66,24 +57,45 @@ def start_order_ingest(orders: DataFrame, target: str, checkpoint: str,
 
 # ---------------------------------------------------------------- changelog aggregations
 
-def _changelog_writer(path: str):
+SPEND_KEYS = ["company_id", "month_start"]
+DOCUMENT_KEYS = ["people_id", "event_definition_id"]
+WHOLE_EVERY = 50    # batches from one whole table in a changelog to the next
+
+
+def _changelog_writer(path: str, keys: list[str], whole_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        whole = batch_id % whole_every == whole_every - 1
+        if whole and batch_id:
+            before = _since_whole(batch.sparkSession, path, batch_id).select(*batch.columns, "batch_id")
+            batch = _newest(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), keys)
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/whole={str(whole).lower()}/batch_id={batch_id}")
     return write
 
 
-def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write an update-mode aggregation as one changelog folder per micro-batch."""
+def _since_whole(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The changelog from its last whole table on, or as it was before a batch."""
+    log = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    last = log.where(F.col("whole").cast("boolean")).agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") >= (last or 0)).drop("whole")
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    return latest_per_key(log, keys, ["batch_id"], [c for c in log.columns if c not in keys and c != "batch_id"])
+
+
+def start_changelog(updates: DataFrame, path: str, checkpoint: str, keys: list[str], available_now: bool = True,
+                    whole_every: int = WHOLE_EVERY) -> StreamingQuery:
+    """Write an update-mode aggregation by ``keys`` as one changelog folder per micro-batch."""
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                     .foreachBatch(_changelog_writer(path)))
+                     .foreachBatch(_changelog_writer(path, keys, whole_every)))
     return _start(writer, available_now).start()
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current value per key: the row from the newest batch that changed it."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    return latest_per_key(log, keys, ["batch_id"], values)
+    return _newest(_since_whole(spark, path), keys)
 
 
 def monthly_spend_updates(orders: DataFrame) -> DataFrame:
@@ -94,12 +106,13 @@ def monthly_spend_updates(orders: DataFrame) -> DataFrame:
         F.sum("totalspend").cast("decimal(29,4)").alias("total_spend"))
 
 
-def start_monthly_spend(orders: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return start_changelog(monthly_spend_updates(orders), path, checkpoint, available_now)
+def start_monthly_spend(orders: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                        whole_every: int = WHOLE_EVERY) -> StreamingQuery:
+    return start_changelog(monthly_spend_updates(orders), path, checkpoint, SPEND_KEYS, available_now, whole_every)
 
 
 def read_monthly_spend(spark: SparkSession, path: str) -> DataFrame:
-    return read_changelog(spark, path, ["company_id", "month_start"]).select(
+    return read_changelog(spark, path, SPEND_KEYS).select(
         "company_id", "month_start", F.col("orders").cast("bigint"), "total_spend")
 
 
@@ -112,94 +125,34 @@ def latest_document_updates(events: DataFrame) -> DataFrame:
 
 def start_latest_documents(events: DataFrame, path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    return start_changelog(latest_document_updates(events), path, checkpoint, available_now)
+    return start_changelog(latest_document_updates(events), path, checkpoint, DOCUMENT_KEYS, available_now)
 
 
 def read_latest_documents(spark: SparkSession, path: str) -> DataFrame:
-    return read_changelog(spark, path, ["people_id", "event_definition_id"]).select(
+    return read_changelog(spark, path, DOCUMENT_KEYS).select(
         "people_id", "event_definition_id", "latest_actual", F.col("documents").cast("bigint"))
 
 
 # ---------------------------------------------------------------- cohort counts
 
-DELTA_SCHEMA = "business_type INT, cohort_month INT, retention_month INT, delta INT"
-BUCKET_STATE = "users ARRAY<BIGINT>, months ARRAY<ARRAY<INT>>"
-STATE_BUCKETS = 1024  # state keys per business type; about users / 100 keeps each key small
-
-
-def _user_deltas(business_type: int, old: set, new: set) -> list[tuple]:
-    """Cell changes when a user's distinct months grow from ``old`` to ``new``."""
-    old_cohort = min(old) if old else None
-    new_cohort = min(new)
-    if old_cohort == new_cohort:
-        return [(business_type, new_cohort, m - new_cohort, 1) for m in sorted(new - old)]
-    rows = []
-    if old_cohort is not None:
-        rows += [(business_type, old_cohort, m - old_cohort, -1) for m in sorted(old)]
-    rows += [(business_type, new_cohort, m - new_cohort, 1) for m in sorted(new)]
-    return rows
-
-
-def _bucket_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Cell changes of the users of one (business_type, bucket) with new months.
-
-    Months are month indexes (year * 12 + month - 1).  The state holds the
-    bucket's users and each user's distinct months so far.
-    """
-    business_type = key[0]
-    known = {}
-    if state.exists:
-        users, months = state.get
-        known = {u: set(ms) for u, ms in zip(users, months)}
-    incoming = pd.concat(list(batches), ignore_index=True)
-    rows = []
-    for user, months in incoming.groupby("userid")["month_idx"]:
-        old = known.get(user, set())
-        new = old | {int(m) for m in months}
-        if new != old:
-            rows += _user_deltas(business_type, old, new)
-            known[user] = new
-    if rows:
-        state.update((list(known), [sorted(ms) for ms in known.values()]))
-        yield pd.DataFrame(rows, columns=["business_type", "cohort_month", "retention_month", "delta"])
-
-
-def cohort_delta_stream(orders: DataFrame, companies: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Cell deltas from a stream of orders joined to the static companies table.
-
-    State is keyed by (business_type, hash bucket of the user), so one
-    Python call serves every user of a bucket with new months in a
-    micro-batch.  ``buckets`` is fixed for the life of a checkpoint; size it
-    to the expected users / 100 so a bucket's state stays small (the default
-    suits about a hundred thousand users; raise it for larger user bases).
-    """
+def user_months(orders: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each (business_type, userid, month_start) once, from a stream of orders and the static companies table."""
     c = companies.where(F.col("business_type").isNotNull()).select("id", "business_type")
-    rows = (orders.where(F.col("userid").isNotNull())
+    return (orders.where(F.col("userid").isNotNull())
                   .join(c, orders["company_id"] == c["id"], "inner")
-                  .select("business_type", "userid",
-                          (F.year("date_completed_localtime") * 12 + F.month("date_completed_localtime") - 1)
-                          .cast("int").alias("month_idx"))
-                  .dropDuplicates(["business_type", "userid", "month_idx"]))
-    # Only (vertical, user, month) pairs never seen before reach the Python
-    # state function; repeat orders in known months stop at the JVM dedupe.
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64("userid"), F.lit(buckets)))
-    return bucketed.groupBy("business_type", "_bucket").applyInPandasWithState(
-        _bucket_deltas, DELTA_SCHEMA, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
+                  .select("business_type", "userid", month_start("date_completed_localtime").alias("month_start"))
+                  .dropDuplicates(["business_type", "userid", "month_start"]))
 
 
 def start_cohort_counts(orders: DataFrame, companies: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True, buckets: int = STATE_BUCKETS) -> StreamingQuery:
-    writer = (cohort_delta_stream(orders, companies, buckets).writeStream.format("parquet").outputMode("append")
+                        available_now: bool = True) -> StreamingQuery:
+    """Append the order months of users that are new in their vertical to the table at ``path``."""
+    writer = (user_months(orders, companies).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     return _start(writer, available_now).start()
 
 
 def read_cohort_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Current users per (business_type, cohort_start, retention_month), from the deltas."""
-    deltas = spark.read.parquet(path)
-    cells = deltas.groupBy("business_type", "cohort_month", "retention_month").agg(F.sum("delta").alias("users"))
-    return cells.where(F.col("users") > 0).select(
-        "business_type",
-        F.make_date(F.floor(F.col("cohort_month") / 12).cast("int"), (F.col("cohort_month") % 12 + 1).cast("int"),
-                    F.lit(1)).alias("cohort_start"),
-        "retention_month", F.col("users").cast("bigint").alias("users"))
+    """Current users per (business_type, cohort_start, retention_month)."""
+    cells = cohort_cells(spark.read.parquet(path), ["business_type"], ts="month_start")
+    return cells.select("business_type", "cohort_start", F.col("retention_month").cast("int"), F.col("users").cast("bigint"))

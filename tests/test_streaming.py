@@ -15,12 +15,12 @@ def test_late_order_moves_user_to_earlier_cohort(spark, scratch):
              (1, 9, None, dt.datetime(2021, 3, 1), None)]                      # guest checkout
     late = [(1, 5, Decimal(1), dt.datetime(2021, 1, 20), 7),                   # earlier than user 7's cohort
             (1, 2, Decimal(1), dt.datetime(2021, 4, 5), 7)]                    # repeated order
-    src, out, ckpt = scratch + "/src", scratch + "/deltas", scratch + "/ckpt"
+    src, out, ckpt = scratch + "/src", scratch + "/months", scratch + "/ckpt"
     spark.createDataFrame(first, ORDER_SCHEMA).write.parquet(src + "/a")
 
     def run():
         stream = spark.readStream.schema(ORDER_SCHEMA).parquet(src + "/*")
-        S.start_cohort_counts(stream, companies, out, ckpt, buckets=4).awaitTermination()
+        S.start_cohort_counts(stream, companies, out, ckpt).awaitTermination()
 
     run()
     spark.createDataFrame(late, ORDER_SCHEMA).write.parquet(src + "/b")
@@ -32,3 +32,16 @@ def test_late_order_moves_user_to_earlier_cohort(spark, scratch):
                   .collect())
     assert got == want
     assert (1, dt.date(2021, 1, 1), 2, 1) in got
+
+
+def test_changelog_with_whole_tables_keeps_newest_row_per_key(spark, scratch):
+    src, out, ckpt = scratch + "/src", scratch + "/log", scratch + "/ckpt"
+    rows = [(company, number, Decimal(number), dt.datetime(2021, month, 5), 7)
+            for number, (company, month) in enumerate([(1, 1), (1, 1), (2, 1), (1, 2), (2, 1), (3, 3), (1, 1)])]
+    for number, row in enumerate(rows):     # each arrival is a batch; every third writes a whole table
+        spark.createDataFrame([row], ORDER_SCHEMA).coalesce(1).write.parquet(f"{src}/{number}")
+        stream = spark.readStream.schema(ORDER_SCHEMA).parquet(src + "/*")
+        S.start_monthly_spend(stream, out, ckpt, whole_every=3).awaitTermination()
+    got = {(r.company_id, r.month_start.month): (r.orders, int(r.total_spend)) for r in S.read_monthly_spend(spark, out).collect()}
+    assert got == {(1, 1): (3, 7), (2, 1): (2, 6), (1, 2): (1, 3), (3, 3): (1, 5)}
+    assert spark.read.parquet(out).where("whole = 'true'").select("batch_id").distinct().count() == 2
