@@ -4,9 +4,9 @@ means and equal-width histograms.
 Everything starts from one long table of (column_name, value) pairs made by
 ``unpivot`` (an Expand, no shuffle).  Per-column statistics are then
 computed from the distributed value counts, so a column is never gathered
-into one task: an exact median is ``percentile(value, q, frequency)`` over
-the distinct values and their counts, and the modes are the values whose
-count equals the column's highest count.
+into one task: an exact median is found by rank in ranges of the sorted
+values, and the modes are the values whose count equals the column's
+highest count.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def long_values(df: DataFrame, columns: list[str], numeric: list[str] | None = None) -> DataFrame:
     """Unpivot to (column_name, value STRING, num DOUBLE); NULL values dropped.
@@ -46,10 +48,33 @@ def modes_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def medians_from_counts(counts: DataFrame, q: float = 0.5) -> DataFrame:
-    """Exact interpolated quantile per numeric column from its value counts."""
-    return (counts.where(F.col("num").isNotNull())
-                  .groupBy("column_name")
-                  .agg(F.percentile(F.col("num"), F.lit(q), F.col("count")).alias("median")))
+    """(column_name, median): exact interpolated quantile per numeric column from its value counts.
+
+    The values are sorted into ranges. The sizes of the ranges tell which of
+    them hold the wanted ranks, and only those are searched, so a task sees
+    one range of a column's values at a time.
+    """
+    checkpoint_root(counts.sparkSession)
+    ranges = (counts.where(F.col("num").isNotNull()).select("column_name", "num", "count")
+                    .repartitionByRange("column_name", "num")
+                    .withColumn("_range", F.spark_partition_id()).checkpoint())
+    column = Window.partitionBy("column_name")
+    wanted = (F.sum("_n").over(column) - 1) * F.lit(q)
+    sizes = (ranges.groupBy("column_name", "_range").agg(F.sum("count").alias("_n"))
+                   .select("column_name", "_range", "_n", (F.sum("_n").over(column.orderBy("_range")) - F.col("_n")).alias("_before"),
+                           wanted.alias("_at"))
+                   .where((F.col("_before") <= F.ceil("_at")) & (F.col("_before") + F.col("_n") > F.floor("_at"))))
+    # At most two ranges per column are left, so this side is tiny.
+    upto = F.col("_before") + F.sum("count").over(Window.partitionBy("column_name", "_range").orderBy("num"))
+    ranked = ranges.join(F.broadcast(sizes), ["column_name", "_range"]).withColumn("_upto", upto)
+
+    def value_at(rank):
+        return F.min(F.when(F.col("_upto") > rank, F.col("num")))
+
+    share = F.first("_at") - F.floor(F.first("_at"))
+    return (ranked.groupBy("column_name")
+                  .agg(value_at(F.floor("_at")).alias("_low"), value_at(F.ceil("_at")).alias("_high"), share.alias("_share"))
+                  .select("column_name", (F.col("_low") * (1 - F.col("_share")) + F.col("_high") * F.col("_share")).alias("median")))
 
 
 def column_means(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -81,29 +106,25 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
     For each column, NULLs are dropped; with lo/hi the min and max and k
     bins of width (hi - lo) / k, bin i covers [lo + (i-1)w, lo + iw) and the
     last bin also holds hi.  A constant column spans lo - 0.5 to lo + 0.5.
+    One pass finds the limits (a single row), a second one counts the bins.
     """
-    spec = df.sparkSession.createDataFrame([(c, k) for c, k in bins.items()], "column_name STRING, k INT")
-    vals = long_values(df, list(bins), list(bins)).select("column_name", "num")
-    stats = vals.groupBy("column_name").agg(F.min("num").alias("_lo0"), F.max("num").alias("_hi0"))
-    stats = (stats.join(spec, "column_name")
-                  .withColumn("lo", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5)
-                                     .otherwise(F.col("_lo0")))
-                  .withColumn("hi", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5)
-                                     .otherwise(F.col("_hi0")))
-                  .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("k"))
-                  .select("column_name", "k", "lo", "w"))
-    binned = (vals.join(stats, "column_name")
-                  .select("column_name",
-                          F.least(F.floor((F.col("num") - F.col("lo")) / F.col("w")) + 1, F.col("k"))
-                          .cast("int").alias("bin"))
-                  .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
-    all_bins = stats.select("column_name", "lo", "w",
-                            F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))
-    out = all_bins.join(binned, ["column_name", "bin"], "left")
-    return out.select("column_name", F.col("bin").cast("int"),
-                      (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-                      (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
-                      F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+    limits = df.agg(*[f(F.col(c).cast("double")).alias(f"{f.__name__}_{c}") for c in bins for f in (F.min, F.max)]).first()
+    edges, placed = [], []
+    for c, k in bins.items():
+        lo, hi = limits[f"min_{c}"], limits[f"max_{c}"]
+        if lo is None:
+            continue
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        width = (hi - lo) / k
+        edges += [(c, i, lo + (i - 1) * width, lo + i * width) for i in range(1, k + 1)]
+        number = F.least(F.floor((F.col(c).cast("double") - lo) / width) + 1, F.lit(k)).cast("int")
+        placed.append(F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column_name"), number.alias("bin"))))
+    all_bins = df.sparkSession.createDataFrame(edges, "column_name STRING, bin INT, lower DOUBLE, upper DOUBLE")
+    pairs = F.array_compact(F.array(*placed)) if placed else F.array().cast("array<struct<column_name:string,bin:int>>")
+    counted = df.select(F.explode(pairs).alias("_p")).groupBy("_p.column_name", "_p.bin").agg(F.count(F.lit(1)).alias("count"))
+    return all_bins.join(counted, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def shape(df: DataFrame, columns: int | None = None) -> DataFrame:

@@ -108,15 +108,14 @@ def census_profile(census: DataFrame) -> DataFrame:
     """One row per column: median and mean (numeric columns) and all tied modes.
 
     The per-column value counts are computed and checkpointed once; one
-    aggregate over them gives median, mean and the top count, and a second
-    pass picks the values at the top count.  Modes are sorted numerically
+    aggregate over them gives mean and top count, a search by rank the
+    median, and another pass the values at the top count.  Modes are sorted numerically
     for numeric columns, as text otherwise.
     """
     checkpoint_root(census.sparkSession)
     counts = _profile_counts(census).checkpoint(eager=True)
     numeric_count = F.when(F.col("num").isNotNull(), F.col("count"))
     stats = counts.groupBy("column_name").agg(
-        F.percentile(F.col("num"), F.lit(0.5), F.col("count")).alias("median"),
         F.try_divide(F.sum(F.col("num") * F.col("count")), F.sum(numeric_count)).alias("mean"),
         F.max("count").alias("_top"))
     modes = (counts.join(stats.select("column_name", "_top"), "column_name")
@@ -126,7 +125,8 @@ def census_profile(census: DataFrame) -> DataFrame:
                    .select("column_name", F.transform("_m", lambda s: s["value"]).alias("modes")))
     names = census.sparkSession.createDataFrame([(c, i) for i, c in enumerate(DATA_COLUMNS)],
                                                 "column_name STRING, _i INT")
-    out = names.join(stats, "column_name", "left").join(modes, "column_name", "left")
+    out = (names.join(stats, "column_name", "left").join(modes, "column_name", "left")
+                .join(profiling.medians_from_counts(counts), "column_name", "left"))
     return out.orderBy("_i").select("column_name", F.col("median").cast("double"),
                                     F.col("mean").cast("double"), "modes")
 
