@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, fiscal_year
@@ -151,10 +151,10 @@ def donor_summary(journal: DataFrame, people: DataFrame, claims: DataFrame,
 
     Donors are revenue lines, once per claims row of their invoice (once if
     none), grouped by batch and the person's agency id.  Entries sort by
-    (code, description, cost centre, program); repeats count.  The first
-    entry is a ``min``; the second is the first again when it occurs twice,
-    else the smallest entry above it.  Both are partial aggregates, so a
-    batch with many lines is never sorted in one task.
+    (code, description, cost centre, program); repeats count: the second is
+    the first again when it occurs twice, else the next one above it.  Lines
+    are reduced to distinct entries with their counts, and each task passes
+    on only its two lowest of a batch, so no batch is sorted in one task.
     """
     agency = people.select("people_id", "agency_id_no")
     claim_ids = claims.select(F.col("invoice_id"), F.lit(1).alias("_claim"))
@@ -168,13 +168,12 @@ def donor_summary(journal: DataFrame, people: DataFrame, claims: DataFrame,
                                       F.col("cost_center_code").alias("cc"),
                                       F.col("cost_center_description").alias("program")).alias("e")))
     keys = ["batch", "agency_id_no"]
-    first = donors.groupBy(*keys).agg(F.min("e").alias("e1"))
-    second = (donors.join(first, keys)
-                    .groupBy(*keys)
-                    .agg(F.min("e1").alias("e1"),
-                         F.sum(F.when(F.col("e").eqNullSafe(F.col("e1")), 1).otherwise(0)).alias("_n1"),
-                         F.min(F.when(F.col("e") > F.col("e1"), F.col("e"))).alias("_above")))
-    return second.select(*keys, "e1", F.when(F.col("_n1") >= 2, F.col("e1")).otherwise(F.col("_above")).alias("e2"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("e"))
+    lowest = donors.groupBy(*keys, "e").agg(F.count(F.lit(1)).alias("_n")).withColumn("_place", place).where("_place <= 2")
+    return (lowest.groupBy(*keys)
+                  .agg(F.min("e").alias("e1"), F.max(F.when(F.col("_place") == 1, F.col("_n"))).alias("_n1"),
+                       F.max(F.when(F.col("_place") == 2, F.col("e"))).alias("_above"))
+                  .select(*keys, "e1", F.when(F.col("_n1") >= 2, F.col("e1")).otherwise(F.col("_above")).alias("e2")))
 
 
 def receivable_donor_lookup(journal: DataFrame, people: DataFrame, claims: DataFrame,
@@ -207,9 +206,9 @@ EXTRACT_COLUMNS = ["people_id", "medicaid_number", "batch", "gl_code", "rev_gl",
 
 def ledger_extract(journal: DataFrame, people: DataFrame, claims: DataFrame, invoices: DataFrame,
                    receivable=RECEIVABLE_CODES, revenue=REVENUE_CODES, since=DEFAULT_SINCE) -> DataFrame:
-    """The 28-column receivables-and-revenue extract as one de-duplicated union.
+    """The 28-column receivables-and-revenue extract, repeated rows once.
 
-    Both branches keep every line (left joins) and pick up the claim's
+    Receivable and revenue lines pass the same left joins together, which keep every line and pick up the claim's
     procedure code and plan, the invoice's units, the person's medicaid and
     agency ids and report name, and every de-duplicated vendor row of the
     claim's invoice number.  Receivable lines take account, second account,
@@ -224,49 +223,37 @@ def ledger_extract(journal: DataFrame, people: DataFrame, claims: DataFrame, inv
     vendors = vendor_dedupe(invoices).select(F.col("invoice_number").alias("_claim_batch"),
                                              "vendor_name", "vendor_units")
 
-    def enrich(lines: DataFrame) -> DataFrame:
-        return (lines.join(clm, "invoice_id", "left")
-                     .join(inv, "invoice_id", "left")
-                     .join(ppl, "people_id", "left")
-                     .join(vendors, "_claim_batch", "left"))
-
-    service = F.to_date("invoice_from_date")
-    common = {
-        "je_num_short": F.col("je_num_short"), "line_number": F.col("line_number"),
+    # A line is taken once per list its code stands in.
+    kinds = F.array_compact(F.array(F.when(code_in("gl_code", receivable), F.lit("receivable")),
+                                    F.when(code_in("gl_code", revenue), F.lit("revenue"))))
+    lines = (journal.where(served_since(since) & code_in("gl_code", [*receivable, *revenue]))
+                    .withColumn("_kind", F.explode(kinds))
+                    .join(clm, "invoice_id", "left")
+                    .join(inv, "invoice_id", "left")
+                    .join(ppl, "people_id", "left")
+                    .join(vendors, "_claim_batch", "left"))
+    donors = donor_summary(journal, people, claims, revenue, since).withColumnRenamed("agency_id_no", "_agency")
+    lines = lines.join(donors, (F.col("_kind") == "receivable") & (F.col("invoice_number") == F.col("batch"))
+                       & (F.col("agency_id_no") == F.col("_agency")), "left")
+
+    def own_or_donor(own, donor: str) -> Column:
+        return F.when(F.col("_kind") == "revenue", own).otherwise(F.col(donor))
+
+    service, center = F.to_date("invoice_from_date"), own_or_donor(F.col("cost_center_code"), "e1.cc")
+    values = {
+        "batch": F.col("invoice_number"),
+        "rev_gl": own_or_donor(F.col("gl_code"), "e1.code"),
+        "account_description": own_or_donor(F.col("account_description"), "e1.description"),
+        "rev_gl2": F.col("e2.code"), "account_description2": F.col("e2.description"),
+        "program": own_or_donor(F.col("cost_center_description"), "e1.program"),
+        "cost_center": cost_center("_center"), "dept": code_suffix("_center"),
         "gl_month": F.col("month_order"), "gl_year": F.col("year"),
         "serv_month": F.month(service), "serv_year": F.year(service),
         "gl_amount": signed_amount("debit_amount", "credit_amount"), "service_date": service,
         "fy": fiscal_year("invoice_from_date"), "fy_je": fiscal_year("month_end"),
     }
-    base = journal.where(served_since(since))
-
-    donors = donor_summary(journal, people, claims, revenue, since)
-    rec = enrich(base.where(code_in("gl_code", receivable)))
-    rec = rec.join(donors, (rec["invoice_number"] == donors["batch"])
-                   & (rec["agency_id_no"] == donors["agency_id_no"]), "left").drop(donors["agency_id_no"])
-    rec_cols = dict(common, **{
-        "rev_gl": F.col("e1.code"), "account_description": F.col("e1.description"),
-        "rev_gl2": F.col("e2.code"), "account_description2": F.col("e2.description"),
-        "cost_center": cost_center("e1.cc"), "dept": code_suffix(F.col("e1.cc")),
-        "program": F.col("e1.program")})
-
-    rev = enrich(base.where(code_in("gl_code", revenue)))
-    rev_cols = dict(common, **{
-        "rev_gl": F.col("gl_code"), "account_description": F.col("account_description"),
-        "rev_gl2": F.lit(None).cast("string"), "account_description2": F.lit(None).cast("string"),
-        "cost_center": cost_center(), "dept": code_suffix("cost_center_code"),
-        "program": F.col("cost_center_description")})
-
-    def shape(df: DataFrame, cols: dict) -> DataFrame:
-        pick = {"people_id": F.col("people_id"), "medicaid_number": F.col("medicaid_number"),
-                "batch": F.col("invoice_number"), "gl_code": F.col("gl_code"),
-                "agency_id_no": F.col("agency_id_no"), "child": F.col("child"),
-                "proc_code": F.col("proc_code"), "units": F.col("units"), "plan_name": F.col("plan_name"),
-                "vendor_name": F.col("vendor_name"), "vendor_units": F.col("vendor_units")}
-        pick.update(cols)
-        return df.select(*[pick[c].alias(c) for c in EXTRACT_COLUMNS])
-
-    return shape(rec, rec_cols).union(shape(rev, rev_cols)).distinct()
+    return lines.withColumn("_center", center).select(
+        *[values.get(c, F.col(c)).alias(c) for c in EXTRACT_COLUMNS]).distinct()
 
 
 # ---------------------------------------------------------------- jobs

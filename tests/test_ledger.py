@@ -78,3 +78,31 @@ def test_ledger_extract_shape(spark, sf001):
     assert df.select("batch", "line_number", "gl_code").distinct().count() == \
         lines.select("invoice_number", "line_number", "gl_code").distinct().count()
     assert df.where("rev_gl2 IS NOT NULL AND gl_code = rev_gl").count() == 0
+
+
+def test_ledger_extract_values(spark):
+    """A receivable line takes donor, claim and vendor values; a revenue line keeps its own account."""
+    cols = ", ".join(f"{c} {t}" for c, t in read_table(spark, _folder(), "journal_entries").dtypes)
+    kinds = {t: ", ".join(f"{c} {k}" for c, k in read_table(spark, _folder(), t).dtypes) for t in ("people", "claims", "invoices")}
+
+    def frame(table, *rows):
+        names = [c.split()[0] for c in kinds[table].split(", ")]
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], kinds[table])
+
+    def line(inv, code, desc, center):
+        return (inv, "p1", "B1", code, desc, "je", center, "prog " + center, 1, 1, 2020,
+                dt.datetime(2020, 7, 1), dt.datetime(2020, 7, 31), Decimal(9), Decimal(2))
+    journal = spark.createDataFrame([line("i1", "1210", "ar", "1cc-900"), line("i2", "4030", "c", "1cc-103"),
+                                     line("i3", "4010", "a", "1cc-101")], cols)
+    people = frame("people", {"people_id": "p1", "agency_id_no": "A1", "medicaid_number": "M1", "last_name": "x", "first_name": "y"})
+    claims = frame("claims", {"invoice_id": "i1", "invoice_number": "V1", "procedure_code": "H1", "plan_name": "plan"})
+    invoices = frame("invoices", {"invoice_id": "i1", "invoice_number": "V1", "vendor_name": "payer", "units": None})
+    rows = {r.gl_code: r for r in G.ledger_extract(journal, people, claims, invoices).collect()}
+    assert len(rows) == 3
+    ar, own = rows["1210"], rows["4030"]
+    assert (ar.rev_gl, ar.account_description, ar.rev_gl2, ar.account_description2) == ("4010", "a", "4030", "c")
+    assert (ar.dept, ar.program, ar.proc_code, ar.plan_name, ar.vendor_name) == ("101", "prog 1cc-101", "H1", "plan", "payer")
+    assert (ar.medicaid_number, ar.gl_amount, ar.fy, ar.serv_month) == ("M1", Decimal("7.0000"), 2021, 7)
+    assert (own.rev_gl, own.account_description, own.rev_gl2, own.dept, own.vendor_name) == ("4030", "c", None, "103", None)
+    alone = G.ledger_extract(journal.where("gl_code = '1210'"), people, claims, invoices).collect()[0]
+    assert (alone.agency_id_no, alone.rev_gl, alone.dept) == ("A1", None, None)

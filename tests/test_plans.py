@@ -49,3 +49,19 @@ def test_compliance_documents_shuffled_once_per_key(spark, sf001):
     people_shuffles = [line for line in text.splitlines()
                        if "Exchange hashpartitioning(people_id" in line]
     assert len(people_shuffles) == 2  # ranks by (person, family), picks by person
+
+
+def test_extract_scans_each_table_twice_at_most(spark, sf001):
+    text = plan_text(ledger.run_ledger_extract(spark, sf001))
+    assert text.count("Scan parquet") == 8      # lines and donors; invoices for units and vendors
+
+
+def test_median_search_gathers_no_column_in_one_task(spark, sf001):
+    text = plan_text(census.run_census_medians(spark, sf001))
+    assert "percentile" not in text and "collect" not in text
+    assert "hashpartitioning(column_name#" in text and "BroadcastHashJoin" in text
+
+
+def test_histogram_shuffles_counts_only(spark, sf001):
+    text = plan_text(census.run_census_histograms(spark, sf001))
+    assert text.count("Scan parquet") == 1 and "partial_count" in text.split("Exchange hashpartitioning")[-1]
