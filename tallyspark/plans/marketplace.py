@@ -91,30 +91,19 @@ def cohort_retention_by_vertical(companies: DataFrame, orders: DataFrame) -> Dat
 
 
 def approx_cohort_users(companies: DataFrame, orders: DataFrame) -> DataFrame:
-    """Cohort cells per vertical with HyperLogLog++ user estimates.
+    """Users per cohort cell and vertical, as unrounded shares of month 0, for dashboards.
 
-    Each user's cohort is exact, from the same per-user month sets as the
-    exact report (reduced map-side, so no order row is joined back). As each
-    user then stands once in a cell, a plain count is exact and cheaper than a
-    sketch.
+    A user stands once in a cell, so a plain count is both exact and cheaper
+    than a sketch of distinct users.
     """
     typed = companies.where(F.col("business_type").isNotNull())
-    months = (unified_orders(typed, orders).where(F.col("userid").isNotNull())
-              .select("business_type", "userid", month_start("date_completed_localtime").alias("_m")))
-    per_user = months.groupBy("business_type", "userid").agg(F.array_sort(F.collect_set("_m")).alias("_ms"))
-    entries = per_user.select("business_type", "userid", F.col("_ms")[0].alias("cohort_start"),
-                              F.explode("_ms").alias("_m"))
-    cells = (entries.groupBy("business_type", "cohort_start",
-                             calendar_months("cohort_start", "_m").alias("retention_month"))
-                    .agg(F.count(F.lit(1)).alias("users_approx")))
+    cells = cohort_cells(unified_orders(typed, orders), ["business_type"])
     w = Window.partitionBy("business_type", "cohort_start")
-    base = F.max(F.when(F.col("retention_month") == 0, F.col("users_approx"))).over(w)
+    base = F.max(F.when(F.col("retention_month") == 0, F.col("users"))).over(w)
     return cells.select(
-        "business_type", "cohort_start",
-        F.col("retention_month").cast("int").alias("retention_month"),
-        F.greatest(F.col("users_approx"), F.lit(1)).cast("bigint").alias("users_approx"),
-        (F.greatest(F.col("users_approx"), F.lit(1)) * 100.0 / F.greatest(base, F.lit(1)))
-        .cast("double").alias("retention_pct_approx"))
+        "business_type", "cohort_start", F.col("retention_month").cast("int").alias("retention_month"),
+        F.col("users").cast("bigint").alias("users_approx"),
+        (F.col("users") * 100.0 / base).cast("double").alias("retention_pct_approx"))
 
 
 def cohort_revenue_retention(companies: DataFrame, orders: DataFrame) -> DataFrame:
@@ -129,12 +118,14 @@ def cohort_revenue_retention(companies: DataFrame, orders: DataFrame) -> DataFra
     rows = (_distinct_joined(typed, orders).where(F.col("userid").isNotNull())
             .select("business_type", "userid", "totalspend",
                     month_start("date_completed_localtime").alias("_m")))
-    first = rows.groupBy("business_type", "userid").agg(F.min("_m").alias("cohort_start"))
-    cells = (rows.join(first, ["business_type", "userid"])
-                 .groupBy("business_type", "cohort_start",
-                          calendar_months("cohort_start", "_m").alias("retention_month"))
-                 .agg(F.count_distinct("userid").alias("users"),
-                      F.sum("totalspend").cast("decimal(29,4)").alias("spend")))
+    # One row per user and month from here on.
+    months = rows.groupBy("business_type", "userid", "_m").agg(F.sum("totalspend").alias("_spend"))
+    first = F.min("_m").over(Window.partitionBy("business_type", "userid"))
+    cells = (months.withColumn("cohort_start", first)
+                   .groupBy("business_type", "cohort_start",
+                            calendar_months("cohort_start", "_m").alias("retention_month"))
+                   .agg(F.count(F.lit(1)).alias("users"),
+                        F.sum("_spend").cast("decimal(29,4)").alias("spend")))
     w = Window.partitionBy("business_type", "cohort_start")
     base = F.max(F.when(F.col("retention_month") == 0, F.col("spend"))).over(w)
     return cells.select("business_type", "cohort_start", F.col("retention_month").cast("int"), "users", "spend",
