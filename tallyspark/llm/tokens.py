@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END = 1
-# Distinct words remembered in a worker before it starts afresh (about 50 MB).
-REMEMBERED = 200_000
+# Distinct words remembered in a worker before it starts afresh (about 120 MB).
+REMEMBERED = 500_000
 
-_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-_WORD = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-_STOP = np.isin(np.arange(256), list(b".,"))
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_BLANKS = b" \t\n\r\x0b\x0c"
+_BLANK, _OTHER, _STOP, _ALNUM = range(4)
+# Kind of each byte; a word also begins at a stop that follows a letter or digit.
+_KINDS = bytes(_BLANK if c in _BLANKS else _STOP if c in b".," else _ALNUM if c < 128 and chr(c).isalnum() else _OTHER
+               for c in range(256))
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -51,25 +52,30 @@ class Encoder:
         simple = json.loads(content)
         simple |= {"normalizer": None, "pre_tokenizer": simple["pre_tokenizer"]["pretokenizers"][-1]}
         self.simple = Tokenizer.from_str(json.dumps(simple))
+        suffix = simple["model"].get("end_of_word_suffix") or "\0"
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Words of all texts as a dictionary array, and how many words precede the end of each text."""
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        data = texts.buffers()[2].slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes() if offsets[-1] > offsets[0] else b""
         offsets = offsets - offsets[0]
         # Special tokens and combining marks are the cases in which lower-casing first could change the ids.
-        if self.lower and b"<|" not in data.tobytes() and not ((data == 0xCC) | (data == 0xCD)).any():
-            data = _LOWER[data]
-        solid = ~_SPACE[data]
+        if self.lower and not any(mark in data for mark in (b"<|", b"\xcc", b"\xcd")):
+            data = data.lower()
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        solid = kinds != _BLANK
         start = np.ones(len(data), bool)
-        start[1:] = ~solid[:-1] | (_STOP[data[1:]] & _WORD[data[:-1]])
+        start[1:] = ~solid[:-1] | (kinds[1:] == _STOP) & (kinds[:-1] == _ALNUM)
         start[offsets[:-1][offsets[:-1] < len(data)]] = True
         start &= solid
         starts = np.flatnonzero(start)
-        before = np.concatenate([[0], np.cumsum(solid, dtype=np.int32)]).astype(np.int32)
-        ends = np.append(before[starts], before[-1]).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[solid])])
+        upto = np.cumsum(solid, dtype=np.int32)
+        ends = np.append(upto[starts] - 1, upto[-1:] if len(upto) else 0).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data.translate(None, _BLANKS))])
         return words.dictionary_encode(), np.searchsorted(starts, offsets[1:])
 
     def _ids(self, words: list[bytes]) -> list[bytes]:
@@ -79,9 +85,18 @@ class Encoder:
         new = [w for w in words if w not in self.known]
         plain = [w for w in new if w.isalpha() and w.islower()]
         rest = [w for w in new if not (w.isalpha() and w.islower())]
-        for tokenizer, part in ((self.simple, plain), (self.tokenizer, rest)):
-            for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
+        # Many plain words share one result, which the ids that close a word divide.
+        lots = [plain[at:at + 1000] for at in range(0, len(plain), 1000)]
+        for lot, found in zip(lots, self.simple.encode_batch_fast([[w.decode() for w in lot] for lot in lots],
+                                                                  is_pretokenized=True, add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            ends = ((np.flatnonzero(self.closing[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(ends) != len(lot):       # the tokenizer doesn't mark the ends of words
+                rest += lot
+                continue
+            self.known.update(zip(lot, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))))
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, self.dtype).tobytes()
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +106,8 @@ class Encoder:
             return np.zeros(0, self.dtype), np.zeros(0, np.int64)
         words, word_ends = self._words(texts)
         packed = self._ids(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
-        flat = np.frombuffer(b"".join(packed), self.dtype)
-        index = words.indices.to_numpy()
-        lengths = sizes[index]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        place = np.repeat((np.cumsum(sizes) - sizes)[index] - total[:-1], lengths) + np.arange(total[-1])
-        ends = total[word_ends] + np.arange(1, len(texts) + 1)
-        out = np.empty(total[-1] + len(texts), self.dtype)
-        inside = np.ones(len(out), bool)
-        inside[ends - 1] = False
-        out[inside] = flat[place]
-        out[ends - 1] = END
-        return out, ends
+        # The end id is one more word, which follows each text.
+        packed = pa.array([*packed, np.array([END], self.dtype).tobytes()], pa.binary())
+        joined = packed.take(pa.array(np.insert(words.indices.to_numpy(), word_ends, len(packed) - 1)))
+        offsets = np.frombuffer(joined.buffers()[1], np.int32, len(joined) + 1).astype(np.int64) // self.dtype.itemsize
+        return np.frombuffer(joined.buffers()[2], self.dtype, offsets[-1]), offsets[word_ends + np.arange(1, len(texts) + 1)]
