@@ -3,13 +3,16 @@
 All known notices, as words, form one automaton. Streaming a document through
 it gives matching statistics: for each word, the longest run ending there that
 occurs in some notice. Runs that can't be extended are chained, in order, into
-the spans in which a notice is (nearly) covered. Short fixed phrases are part of
-the same automaton and are reported wherever they stand in full.
+the spans in which a notice is (nearly) covered. Sibling licences differ in a word
+or two, so a span counts only if it states the same terms as the notice. Short
+fixed phrases are part of the same automaton and are reported wherever they
+stand in full.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -26,24 +29,37 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-# Usual notices; most of a notice's words must be there, in order.
+_GNU = (("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl-2", "library general", "2"), ("lgpl-2", "lesser general", "2"),
+        ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3", "lesser general", "3"), ("agpl-3", "affero general", "3"))
+_CREATIVE_COMMONS = (("cc-by", ""), ("cc-by-sa", " sharealike"), ("cc-by-nd", " noderivatives"), ("cc-by-nc", " noncommercial"),
+                     ("cc-by-nc-sa", " noncommercial sharealike"), ("cc-by-nc-nd", " noncommercial noderivatives"))
+# Usual notices; most of a notice's words must be there, in order, and all of its terms.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files the software to deal in the software without restriction"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at "
                  "http www apache org licenses license 2 0"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either "
-              "version 3 of the license or at your option any later version"),
+    *((label, f"licensed under the gnu {kind} public license version {version}") for label, kind, version in _GNU),
+    *((label, f"under the terms of the gnu {kind} public license as published by the free software foundation either "
+              f"version {version} of the license or at your option any later version") for label, kind, version in _GNU),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
             "the following conditions are met"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    *((label, f"licensed under a creative commons attribution{terms} 4 0 international license") for label, terms in _CREATIVE_COMMONS),
     ("all-rights-reserved", "all rights reserved"),
 )
+# Words that make another licence of a notice. "Commercial and non-commercial" restricts nothing.
+_TERMS = re.compile(rb"\b(?:(?P<noncommercial>(?<!\bcommercial and )(?<!\bcommercial or )non ?commercial(?! (?:and|or) commercial\b))"
+                    rb"|(?P<sharealike>share ?alike)|(?P<noderivatives>no ?deriv(?:s|atives?))|(?P<lesser>lesser)|(?P<affero>affero)"
+                    rb"|(?P<library>gnu library)|version \d+(?: [1-9])?)\b")
 # Characters that words consist of, A-Z in lower case; all others separate words.
 _WORDS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
 
+def terms(words: bytes) -> set[str]:
+    """Terms and versions that a run of words states, whichever way they are spelled."""
+    return {m.lastgroup or m[0].decode() for m in _TERMS.finditer(words)}
+
+
 class Span(NamedTuple):
     label: str
     start: int
@@ -62,6 +78,7 @@ class NoticeAutomaton:
         self.link, self.length = [-1], [0]
         self.ends: list[set[tuple[int, int]]] = [set()]     # (text number, words up to here)
         self.sizes = []
+        self.terms = [terms(text.encode()) for _, text in (*phrases, *notices)]
         for number, (_, text) in enumerate((*phrases, *notices)):
             last = 0
             words = text.encode().split()
@@ -130,19 +147,24 @@ class NoticeAutomaton:
                     runs.append(before)
                 places += [(self.phrases[n][0], now[0] - size + 1) for n, size in self._phrases_at(now)]
                 before = now
-        return len(words), places, self._chain(runs)
+        return len(words), places, self._chain(runs, words)
 
     def _phrases_at(self, now):
         return [(n, size) for n, size in self.whole[now[1]] if now[2] >= size] if now[1] else []
 
-    def _chain(self, runs) -> list[Span]:
+    def _same_terms(self, number: int, words: list[bytes]) -> bool:
+        """Whether words state all terms of a notice and no others; further versions may be named."""
+        own, stated = self.terms[number], terms(b" ".join(words))
+        return own <= stated and all(t.startswith("version") for t in stated - own)
+
+    def _chain(self, runs, words: list[bytes]) -> list[Span]:
         """Join runs that follow each other in one notice and nearly so in the document."""
         chains: dict[int, list[int]] = {}       # notice -> [start, end, words covered, place in the notice]
         found = []
 
         def close(number: int) -> None:
             start, end, covered, _ = chains.pop(number)
-            if covered >= self.least_coverage * self.sizes[number]:
+            if covered >= self.least_coverage * self.sizes[number] and self._same_terms(number, words[start:end]):
                 found.append(Span(self.notices[number - len(self.phrases)][0], start, end, covered / self.sizes[number]))
 
         for last, state, length in runs:

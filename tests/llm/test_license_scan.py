@@ -42,6 +42,30 @@ def test_notices_are_covered_with_gaps():
     assert [s.label for s in scan.usual_notices().scan(gnu * 3)[2]] == ["gpl-3"] * 3
 
 
+def labels(text):
+    return [s.label for s in scan.usual_notices().scan(text)[2]]
+
+
+def test_sibling_licences_are_told_apart():
+    for label, notice in scan.NOTICES:
+        assert labels(notice) == [label], notice
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    for terms, label in (("", "cc-by"), ("-NonCommercial", "cc-by-nc"), ("-Non-Commercial-Share Alike", "cc-by-nc-sa"),
+                         ("-NonCommercial (NC)-ShareAlike (SA)", "cc-by-nc-sa"), ("-NoDerivs", "cc-by-nd")):
+        assert labels(creative.format(terms)) == [label], terms
+    gnu = ("under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} "
+           "of the License, or (at your option) any later version.")
+    for kind, version, label in (("General", "2", ["gpl-2"]), ("General", "3.0", ["gpl-3"]), ("General", "1", []), ("Lesser General", "2.1", ["lgpl-2.1"]),
+                                 ("Lesser General", "3", ["lgpl-3"]), ("Affero General", "3", ["agpl-3"])):
+        assert labels(gnu.format(kind, version)) == label, (kind, version)
+
+
+def test_restrictions_within_a_notice_count():
+    bsd = "Redistribution and use in source and binary forms, with or without modification, {} are permitted provided that the following conditions are met"
+    assert labels(bsd.format("")) == labels(bsd.format("for commercial and non-commercial purposes,")) == ["bsd"]
+    assert labels(bsd.format("for non-commercial purposes,")) == []
+
+
 def test_odd_rows(spark, scratch):
     texts = odd_texts() + ["Released under the MIT License. Under the MIT license", "All rights reserved."]
     frame(spark, texts).write.parquet(f"{scratch}/documents.parquet")
