@@ -122,22 +122,34 @@ def phrase_rates(texts: list[str | None], models: dict[str, bytes]) -> tuple[np.
 def learn_languages(docs: DataFrame, texts_each: int = 200, symbols_each: int = 32_000) -> dict[str, bytes]:
     """Symbols of labelled text per language, from at most ``texts_each`` random documents each.
 
-    An equal part of each drawn text is used, ``symbols_each`` in all, so one
-    long document can't stand for its language. Each language takes up to
-    16 MB in a worker that parses with it.
+    The drawn texts share ``symbols_each`` equally, so one long document can't
+    stand for its language. Each gives a stretch from a random place, so a
+    passage that opens many texts can't either. Each language takes up to 16 MB
+    in a worker that parses with it.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = docs.where("lang is not null and doc_id is not null and text is not null").select("lang", "doc_id") \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_each).select("lang", "doc_id")
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_each) \
+        .select("lang", "doc_id", F.count("*").over(Window.partitionBy("lang")).alias("texts"))
     # At most texts_each ids per language: safe to broadcast, and their cut texts to collect.
-    part = symbols_each // texts_each
-    rows = docs.select("lang", "doc_id", F.substring("text", 1, 4 * part).alias("text")) \
-        .join(F.broadcast(drawn), ["lang", "doc_id"]).orderBy("lang", "doc_id").collect()
-    models: dict[str, bytes] = {}
+    # The cut is longer than the share, as characters between words are no symbols.
+    size = F.ceil(4 * symbols_each / F.col("texts")).cast("int")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(1 << 30)) / (1 << 30)
+    start = (chance * (F.greatest(F.length("text") - size, F.lit(0)) + 1)).cast("int") + 1
+    rows = docs.select("lang", "doc_id", "text").join(F.broadcast(drawn), ["lang", "doc_id"]) \
+        .select("lang", "doc_id", F.substring("text", start, size).alias("text"),
+                F.pmod(F.xxhash64("doc_id", F.lit("symbol")), F.lit(1 << 30)).alias("chance")) \
+        .orderBy("lang", "doc_id").collect()
+    coded: dict[str, list[tuple[int, np.ndarray]]] = {}
     for row in rows:
         own = symbols(row.text)
         if own.any():
-            models[row.lang] = (models.get(row.lang, b"") + own[:part].tobytes() + b"\0")[:symbols_each]
+            coded.setdefault(row.lang, []).append((row.chance, own))
+    models: dict[str, bytes] = {}
+    for lang, texts in coded.items():
+        share = max(1, symbols_each // len(texts) - 1)      # and a gap after each
+        starts = [chance % (max(0, len(own) - share) + 1) for chance, own in texts]
+        models[lang] = b"".join(own[at:at + share].tobytes() + b"\0" for at, (_, own) in zip(starts, texts))[:symbols_each]
     return models
 
 

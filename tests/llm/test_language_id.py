@@ -8,6 +8,7 @@ import numpy as np
 from cases import frame, odd_texts
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyspark.llm import language_id as lid
 from tallyspark.llm.toxicity import in_fold
@@ -33,6 +34,23 @@ def test_held_out_documents(spark, sf001):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
 
 
+def test_common_openings_do_not_stand_for_a_language(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("length(text) > 1000")
+    opening = docs.where("lang = 'en'").orderBy("doc_id").first().text[:250]
+    docs = docs.withColumn("text", F.when(F.col("lang") == "es", F.concat(F.lit(opening + " "), "text")).otherwise(F.col("text")))
+    rows = lid.identify(docs, lid.learn_languages(docs.where(~in_fold(4, 2)))).join(docs.where(in_fold(4, 2)), "doc_id").collect()
+    spanish = [r.lang_pred for r in rows if r.lang == "es"]
+    assert spanish and spanish.count("es") >= 0.9 * len(spanish)
+    assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
+
+
+def test_few_texts_share_all_symbols(spark):
+    text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(15_000))
+    docs = spark.createDataFrame([(1, "a", text), (2, "b", text), (3, "b", text), (4, "b", "12")], "doc_id long, lang string, text string")
+    assert {lang: len(m) > 31_000 for lang, m in lid.learn_languages(docs).items()} == {"a": True, "b": True}
+    assert all(len(m) <= 32_000 for m in lid.learn_languages(docs).values())
+
+
 def test_odd_rows(spark):
     docs = frame(spark, odd_texts() + ["12 %%"])
     models = {"a": lid.symbols("hello there you all").tobytes(), "b": lid.symbols("guten tag").tobytes()}
