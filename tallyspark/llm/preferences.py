@@ -7,7 +7,8 @@ own words are to be trained on, which a mask per segment says.
 
 The result has one row per rendered segment. So a conversation of any length is
 spread over tasks, and no turn list is ever gathered. ``as_examples`` joins the
-segments of ordinary conversations into one row per pair.
+segments of ordinary conversations into one row per pair; ``fitting_examples``
+does so for every pair that fits in a row and keeps the segments of the others.
 
 Only SQL expressions are used.
 """
@@ -71,3 +72,16 @@ def as_examples(segments: DataFrame) -> DataFrame:
 
     texts = [F.coalesce(F.array_join(F.transform(F.col(p), lambda x: x["text"]), ""), F.lit("")).alias(p) for p in PARTS]
     return wide.select("pair_id", *texts, *[masks(p).alias(f"{p}_mask") for p in PARTS[1:]])
+
+
+def fitting_examples(segments: DataFrame, most_characters: int = 1 << 20) -> DataFrame:
+    """Every pair: as one example if its rendered text has at most ``most_characters``, else as its segments.
+
+    Examples have the columns of ``as_examples`` and NULL in those of segments
+    (part, turn, role, text, n_trained); rows of longer pairs are the other way round.
+    """
+    longer = segments.groupBy(F.col("pair_id").alias("long_pair")).agg(F.sum(F.length("text")).alias("size")) \
+        .where(F.col("size") > most_characters).select("long_pair")
+    same = F.col("pair_id").eqNullSafe(F.col("long_pair"))
+    examples = as_examples(segments.join(longer, same, "left_anti"))
+    return examples.unionByName(segments.join(longer, same, "left_semi"), allowMissingColumns=True)

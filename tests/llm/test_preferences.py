@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyspark.llm.preferences import as_examples, preference_segments
+from tallyspark.llm.preferences import as_examples, fitting_examples, preference_segments
 
 SCHEMA = "pair_id long, turn long, role string, text string, part string"
 
@@ -35,6 +35,18 @@ def test_examples(spark):
             assert [text[m.start:m.start + m.length] for m in mask] == [t + "\n<|end|>\n" for r, t in turns if r == "assistant"]
 
 
+def test_only_long_pairs_stay_in_segments(spark):
+    segments = preference_segments(table(spark, CHOSEN), table(spark, REJECTED))
+    examples = {r.pair_id: r for r in as_examples(segments).collect()}
+    size = {pair: sum(len(r[part]) for part in ("prompt", "chosen", "rejected")) for pair, r in examples.items()}
+    for most in (0, size[None] - 1, size[None], max(size.values())):
+        rows = fitting_examples(segments, most).collect()
+        whole = {r.pair_id: r[:6] for r in rows if r.part is None}
+        assert whole == {pair: tuple(r) for pair, r in examples.items() if size[pair] <= most}
+        rest = sorted((str(r.pair_id), r.part, r.turn, r.text) for r in rows if r.part is not None)
+        assert rest == sorted((str(r.pair_id), r.part, r.turn, r.text) for r in segments.collect() if size[r.pair_id] > most)
+
+
 def test_repeated_and_tied_rows(spark):
     one = table(spark, [(1, [ASK, GOOD])])
     tied = one.unionByName(spark.createDataFrame([(1, 0, "user", "And?", None), (1, None, "user", "lost", None)], SCHEMA))
