@@ -153,6 +153,25 @@ def company_order_summary(companies: DataFrame, orders: DataFrame) -> DataFrame:
         F.max("date_completed_localtime").alias("last_order"))
 
 
+def company_buyer_overlap(companies: DataFrame, orders: DataFrame) -> DataFrame:
+    """Pairs of companies that share buyers: how many, and their part of all buyers of both.
+
+    Counted from distinct (company, buyer) rows, so repeated orders change nothing.
+    """
+    buyers = orders.where(F.col("userid").isNotNull()).select(F.col("company_id").alias("id"), "userid").distinct()
+    known = companies.join(buyers.groupBy("id").agg(F.count("*").alias("buyers")), "id")
+
+    def side(name: str) -> DataFrame:
+        return known.select(F.col("id").alias(f"company_{name}"), F.col("business_type").alias(f"type_{name}"),
+                            F.col("buyers").alias(f"buyers_{name}"))
+
+    pairs = buyers.withColumnRenamed("id", "company_a").join(buyers.withColumnRenamed("id", "company_b"), "userid") \
+        .where("company_a < company_b").groupBy("company_a", "company_b").agg(F.count("*").alias("shared_buyers"))
+    return pairs.join(side("a"), "company_a").join(side("b"), "company_b").select(
+        "company_a", "company_b", "type_a", "type_b", "shared_buyers", "buyers_a", "buyers_b",
+        (F.col("shared_buyers") / (F.col("buyers_a") + F.col("buyers_b") - F.col("shared_buyers"))).alias("overlap"))
+
+
 def monthly_spend_by_vertical(companies: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders, spend and buyers per business type and calendar month."""
     j = _distinct_joined(companies, orders)
@@ -352,6 +371,11 @@ def run_company_order_summary(spark: SparkSession, folder: str) -> DataFrame:
                                  read_table(spark, folder, "shop_orders"))
 
 
+def run_company_buyer_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return company_buyer_overlap(read_table(spark, folder, "companies"),
+                                 read_table(spark, folder, "shop_orders"))
+
+
 def run_monthly_spend_by_vertical(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_spend_by_vertical(read_table(spark, folder, "companies"),
                                      read_table(spark, folder, "shop_orders"))
@@ -449,6 +473,16 @@ FROM o JOIN companies c ON o.company_id = c.id
 GROUP BY c.id, c.business_type, c.is_active
 """
 
+COMPANY_BUYER_OVERLAP_SQL = """
+WITH b AS (SELECT c.id, c.business_type, list(DISTINCT o.userid) AS users
+           FROM companies c JOIN shop_orders o ON o.company_id = c.id WHERE o.userid IS NOT NULL GROUP BY ALL)
+SELECT a.id AS company_a, b.id AS company_b, a.business_type AS type_a, b.business_type AS type_b,
+       len(list_intersect(a.users, b.users))::BIGINT AS shared_buyers,
+       len(a.users)::BIGINT AS buyers_a, len(b.users)::BIGINT AS buyers_b,
+       len(list_intersect(a.users, b.users)) / len(list_distinct(a.users || b.users)) AS overlap
+FROM b AS a JOIN b ON a.id < b.id WHERE len(list_intersect(a.users, b.users)) > 0
+"""
+
 MONTHLY_SPEND_BY_VERTICAL_SQL = """
 WITH o AS (SELECT DISTINCT * FROM shop_orders)
 SELECT c.business_type, date_trunc('month', o.date_completed_localtime)::DATE AS month_start,

@@ -134,3 +134,10 @@ def test_validated_orders_published(spark, sf001, scratch):
     assert q.where("valid").count() == 0 and q.where("size(reasons) = 0").count() == 0
     repeats = out.where("array_contains(reasons, 'repeat')").count()
     assert repeats == orders.count() - orders.distinct().count()
+
+
+def test_buyer_overlap_counts_each_buyer_once(spark):
+    companies = spark.createDataFrame([(1, None), (2, 7), (3, 7)], "id long, business_type int")
+    orders = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, 3), (2, 2), (2, 3), (2, 4), (3, 9), (3, None), (1, None), (8, 1)],
+                                   "company_id long, userid long")
+    assert [tuple(r) for r in m.company_buyer_overlap(companies, orders).collect()] == [(1, 2, None, 7, 2, 3, 3, 0.5)]
