@@ -163,7 +163,7 @@ def donor_summary(journal: DataFrame, people: DataFrame, claims: DataFrame,
                      .join(agency, "people_id", "left")
                      .where(F.col("agency_id_no").isNotNull())
                      .select(F.col("invoice_number").alias("batch"), "agency_id_no",
-                             F.struct(F.col("gl_code").alias("code"),
+                             F.struct(F.rtrim("gl_code").alias("code"),
                                       F.col("account_description").alias("description"),
                                       F.col("cost_center_code").alias("cc"),
                                       F.col("cost_center_description").alias("program")).alias("e")))
@@ -387,7 +387,7 @@ SELECT invoice_id, invoice_number, line_number, gl_code, debit_amount, credit_am
 RECEIVABLE_DONOR_LOOKUP_SQL = f"""
 WITH j AS (SELECT * FROM journal_entries WHERE CAST(invoice_from_date AS DATE) >= DATE '2016-01-01'),
 d AS (
-  SELECT j.invoice_number AS batch, p.agency_id_no, j.gl_code AS code, j.account_description AS description,
+  SELECT j.invoice_number AS batch, p.agency_id_no, rtrim(j.gl_code) AS code, j.account_description AS description,
          j.cost_center_code AS cc, j.cost_center_description AS program
   FROM j LEFT JOIN claims c ON j.invoice_id = c.invoice_id
          LEFT JOIN people p ON j.people_id = p.people_id

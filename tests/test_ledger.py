@@ -63,6 +63,9 @@ def test_donor_second_entry_counts_repeats(spark):
     assert (row.donor_gl_code, row.gl_code2, row.account_description2, row.dept) == ("4010", "4010", "a", "101")
     row = G.receivable_donor_lookup(journal, people, claims.limit(0)).collect()[0]
     assert (row.donor_gl_code, row.gl_code2, row.account_description2) == ("4010", "4020", "b")
+    padded = spark.createDataFrame([line("i1", "1210 ", "ar"), line("i2", "4020 ", "b"), line("i3", "4010 ", "a")], cols)
+    row = G.receivable_donor_lookup(padded, people, claims.limit(0)).collect()[0]
+    assert (row.gl_code, row.donor_gl_code, row.gl_code2) == ("1210 ", "4010", "4020")
 
 
 def _folder():
