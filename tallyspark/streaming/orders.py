@@ -13,9 +13,11 @@ left off without losing or double-counting rows:
   its own folder, so the changelog stays exact.  Every ``WHOLE_EVERY``-th
   batch writes the current row of every key instead, and ``read_changelog``
   starts there, so its work doesn't grow with the number of batches.
-* ``start_cohort_counts``: each (vertical, user, order month) goes once to
-  the exactly-once file sink.  ``read_cohort_counts`` counts cohorts from
-  these months, so a late order moves its user to the earlier cohort.
+* ``start_cohort_counts``: the state holds each user's order months.  When
+  they change, the user leaves the cohort cells of the old months (-1) and
+  enters those of the new ones (+1), so a late order moves its user to the
+  earlier cohort.  The same changelog keeps the sums of these changes, and
+  ``read_cohort_counts`` adds them up without looking at any user.
 
 State grows with the distinct keys (order ids, users, client and document
 pairs); ``use_rocksdb_state`` switches the session to the RocksDB state
@@ -24,13 +26,14 @@ store so that state lives on local disk rather than the executor heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.dates import month_start
+from ..functions.dates import calendar_months, month_start
 from ..operators.relational import latest_per_key
-from ..plans.marketplace import cohort_cells
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,12 +65,12 @@ DOCUMENT_KEYS = ["people_id", "event_definition_id"]
 WHOLE_EVERY = 50    # batches from one whole table in a changelog to the next
 
 
-def _changelog_writer(path: str, keys: list[str], whole_every: int):
+def _changelog_writer(path: str, current: Callable[[DataFrame], DataFrame], whole_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         whole = batch_id % whole_every == whole_every - 1
         if whole and batch_id:
             before = _since_whole(batch.sparkSession, path, batch_id).select(*batch.columns, "batch_id")
-            batch = _newest(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), keys)
+            batch = current(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/whole={str(whole).lower()}/batch_id={batch_id}")
     return write
 
@@ -89,7 +92,7 @@ def start_changelog(updates: DataFrame, path: str, checkpoint: str, keys: list[s
                     whole_every: int = WHOLE_EVERY) -> StreamingQuery:
     """Write an update-mode aggregation by ``keys`` as one changelog folder per micro-batch."""
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                     .foreachBatch(_changelog_writer(path, keys, whole_every)))
+                     .foreachBatch(_changelog_writer(path, lambda log: _newest(log, keys), whole_every)))
     return _start(writer, available_now).start()
 
 
@@ -144,15 +147,46 @@ def user_months(orders: DataFrame, companies: DataFrame) -> DataFrame:
                   .dropDuplicates(["business_type", "userid", "month_start"]))
 
 
+def user_histories(orders: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per (business_type, userid) its order months, each with the time of the batch that first held it."""
+    months = user_months(orders, companies).withColumn("seen", F.current_timestamp())
+    return months.groupBy("business_type", "userid").agg(F.collect_list(F.struct("month_start", "seen")).alias("history"))
+
+
+def _cells(history: Column, change: int) -> Column:
+    """A change of one user in each cohort cell of these months."""
+    months = F.transform(history, lambda h: h["month_start"])
+    cohort = F.array_min(months)
+    return F.transform(months, lambda m: F.struct(
+        cohort.alias("cohort_start"), calendar_months(cohort, m).alias("retention_month"), F.lit(change).alias("change")))
+
+
+def cohort_changes(histories: DataFrame) -> DataFrame:
+    """Changes of the cohort cells' user counts by users with new months.
+
+    Every user given has a month from the current batch, which is the newest
+    one in its history; the months before it are what has been counted so far.
+    """
+    newest = F.array_max(F.transform("history", lambda h: h["seen"]))
+    known = F.filter("history", lambda h: h["seen"] < F.col("newest"))
+    changes = F.concat(_cells(F.col("history"), 1), _cells(known, -1))
+    return _summed(histories.withColumn("newest", newest).select("business_type", F.inline(changes)))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    cell = ["business_type", "cohort_start", "retention_month"]
+    return changes.groupBy(*cell).agg(F.sum("change").alias("change")).where("change != 0")
+
+
 def start_cohort_counts(orders: DataFrame, companies: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Append the order months of users that are new in their vertical to the table at ``path``."""
-    writer = (user_months(orders, companies).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", path))
+                        available_now: bool = True, whole_every: int = WHOLE_EVERY) -> StreamingQuery:
+    """Keep the users of every cohort cell current at ``path`` while orders arrive."""
+    write = _changelog_writer(path, _summed, whole_every)
+    writer = (user_histories(orders, companies).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: write(cohort_changes(batch), number)))
     return _start(writer, available_now).start()
 
 
 def read_cohort_counts(spark: SparkSession, path: str) -> DataFrame:
     """Current users per (business_type, cohort_start, retention_month)."""
-    cells = cohort_cells(spark.read.parquet(path), ["business_type"], ts="month_start")
-    return cells.select("business_type", "cohort_start", F.col("retention_month").cast("int"), F.col("users").cast("bigint"))
+    return _summed(_since_whole(spark, path)).select("business_type", "cohort_start", "retention_month", F.col("change").alias("users"))

@@ -34,6 +34,24 @@ def test_late_order_moves_user_to_earlier_cohort(spark, scratch):
     assert (1, dt.date(2021, 1, 1), 2, 1) in got
 
 
+def test_cohort_counts_are_kept_as_signed_changes(spark, scratch):
+    companies = spark.createDataFrame([(1, 1, True)], "id BIGINT, business_type INT, is_active BOOLEAN")
+    months = [(7, 3), (8, 3), (7, 4), (7, 1), (7, 4), (8, 5), (7, 2), (9, 3)]       # (user, month), one batch each
+    orders = [(1, number, Decimal(1), dt.datetime(2021, month, 5), user) for number, (user, month) in enumerate(months)]
+    src, out, ckpt = scratch + "/src", scratch + "/cells", scratch + "/ckpt"
+    for number, order in enumerate(orders):
+        spark.createDataFrame([order], ORDER_SCHEMA).coalesce(1).write.parquet(f"{src}/{number}")
+        stream = spark.readStream.schema(ORDER_SCHEMA).parquet(src + "/*")
+        S.start_cohort_counts(stream, companies, out, ckpt, whole_every=5).awaitTermination()
+    log = spark.read.parquet(out)
+    assert set(log.columns) == {"business_type", "cohort_start", "retention_month", "change", "whole", "batch_id"}    # no users
+    moved = {(r.cohort_start.month, r.retention_month): r.change for r in log.where("batch_id = 3").collect()}
+    assert moved == {(3, 0): -1, (3, 1): -1, (1, 0): 1, (1, 2): 1, (1, 3): 1}
+    want = m.cohort_retention_by_vertical(companies, spark.createDataFrame(orders, ORDER_SCHEMA))
+    assert sorted(map(tuple, S.read_cohort_counts(spark, out).collect())) == sorted(
+        map(tuple, want.select("business_type", "cohort_start", "retention_month", "users").collect()))
+
+
 def test_changelog_with_whole_tables_keeps_newest_row_per_key(spark, scratch):
     src, out, ckpt = scratch + "/src", scratch + "/log", scratch + "/ckpt"
     rows = [(company, number, Decimal(number), dt.datetime(2021, month, 5), 7)
