@@ -1,4 +1,4 @@
-"""Global row numbering without funnelling the data through one task.
+"""Row numbers and ranks without funnelling the data, or one large key, through one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
 task.  Here the rows are range-partitioned and sorted on the ordering keys,
@@ -50,3 +50,37 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_numbe
     return numbered.select(
         *[F.col(c) for c in df.columns],
         (F.coalesce(F.col("_before"), F.lit(0)) + local + F.lit(start)).cast("bigint").alias(name))
+
+
+def newest_first_ranks(df: DataFrame, keys: list[str], time: str, ranks: dict[str, str | None]) -> DataFrame:
+    """Add dense ranks within ``keys``, newest ``time`` first and NULL last; rows of one time share a rank.
+
+    ``ranks`` names each rank and, optionally, a boolean column whose true rows
+    come before the others. NULL keys form a group like any other.
+
+    Only the distinct times of a key are ranked, one day at a time; the days
+    before it then add their number of times. So the largest group that a task
+    sorts is a day of a key, however many rows the key has.
+    """
+    marks = sorted({mark for mark in ranks.values() if mark})
+    moments = df.select(*keys, time, *marks).distinct()
+    kinds = F.array(*[F.struct(F.lit(name).alias("_rank"), (F.col(mark) if mark else F.lit(True)).alias("_first"))
+                      for name, mark in ranks.items()])
+    group = [*keys, "_rank"]
+    day = [*group, "_first", "_day"]
+    placed = (moments.select("*", F.to_date(time).alias("_day"), F.inline(kinds))
+                     .withColumn("_within", F.dense_rank().over(Window.partitionBy(*day).orderBy(F.col(time).desc()))))
+    newer = Window.partitionBy(*group).orderBy(F.col("_first").desc(), F.col("_day").desc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    days = (placed.groupBy(*day).agg(F.max("_within").alias("_times"))
+                  .withColumn("_before", F.coalesce(F.sum("_times").over(newer), F.lit(0))))
+    ranked = _matched(placed, days, day, ["_before"]).groupBy(*keys, time, *marks).agg(*[
+        F.max(F.when(F.col("_rank") == name, F.col("_before") + F.col("_within"))).cast("int").alias(name) for name in ranks])
+    return _matched(df, ranked, [*keys, time, *marks], list(ranks))
+
+
+def _matched(left: DataFrame, right: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``left`` with ``values`` of the one row in ``right`` that has the same keys; NULL equals NULL."""
+    named = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys], *values)
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(named, same).select(*left.columns, *values)

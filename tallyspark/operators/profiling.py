@@ -136,8 +136,3 @@ def shape(df: DataFrame, columns: int | None = None) -> DataFrame:
 def ordered_counts(counts: DataFrame) -> DataFrame:
     """Value counts ordered by column, count descending, value."""
     return counts.orderBy("column_name", F.col("count").desc(), "value")
-
-
-def share_of_total(df: DataFrame, count_col: str, total_over: list[str]) -> DataFrame:
-    """Add ``share`` = count / total of ``count_col`` over the given partition."""
-    return df.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*total_over)))

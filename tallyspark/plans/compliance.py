@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import OPEN_END, as_date, calendar_months, default_expiry, lookback_bound
 from ..functions.text import short_name
-from ..operators.relational import dense_rank_desc, union_by_position
+from ..operators.numbering import newest_first_ranks
+from ..operators.relational import union_by_position
 from ..session import checkpoint_root, scratch_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -103,12 +104,10 @@ def family_of(event_name: Column | str) -> Column:
     return F.regexp_replace(e, r" \(legacy form\)$", "")
 
 
-def document_history(events: DataFrame, people: DataFrame) -> DataFrame:
-    """Typed, named and ranked compliance documents, one row per event.
+def typed_documents(events: DataFrame, people: DataFrame) -> DataFrame:
+    """Compliance documents with family, default expiry and the names of author and approver, one row per event.
 
-    rn ranks a person's documents of one family newest first (ties share a
-    rank, NULL dates last); rn_an ranks rows whose plan type mentions
-    Initial or Annual first, rn_sm those mentioning Semi.
+    ``_an`` and ``_sm`` tell whether the plan type mentions Initial or Annual, and Semi.
     """
     names = staff_names(people)
     approver = names.select(F.col("staff_id").alias("_ap_id"), F.col("name").alias("_ap_name"))
@@ -117,7 +116,7 @@ def document_history(events: DataFrame, people: DataFrame) -> DataFrame:
                   .join(approver, F.col("approved_by") == F.col("_ap_id"), "left")
                   .join(author, F.col("staff_id") == F.col("_au_id"), "left"))
     plan_type = F.lower(F.col("other_description"))
-    docs = docs.select(
+    return docs.select(
         "event_log_id", "people_id", "event_name", family_of("event_name").alias("family"), "program_name",
         F.col("other_description").alias("plan_type"),
         F.to_date("actual_date").alias("plan_date"),
@@ -126,14 +125,31 @@ def document_history(events: DataFrame, people: DataFrame) -> DataFrame:
         F.coalesce(F.to_date("approved_date"), _open_end()).alias("approved_date"),
         F.coalesce(F.col("_au_name"), F.lit(NO_DATA)).alias("staff"),
         "actual_date",
-        (plan_type.contains("initial") | plan_type.contains("annual")).alias("_an"),
-        plan_type.contains("semi").alias("_sm"))
+        F.coalesce(plan_type.contains("initial") | plan_type.contains("annual"), F.lit(False)).alias("_an"),
+        F.coalesce(plan_type.contains("semi"), F.lit(False)).alias("_sm"))
+
+
+def document_history(events: DataFrame, people: DataFrame) -> DataFrame:
+    """``typed_documents`` with their ranks.
+
+    rn ranks a person's documents of one family newest first (ties share a
+    rank, NULL dates last); rn_an ranks rows whose plan type mentions
+    Initial or Annual first, rn_sm those mentioning Semi.
+    """
+    return newest_first_ranks(typed_documents(events, people), ["people_id", "family"], "actual_date",
+                              {"rn": None, "rn_an": "_an", "rn_sm": "_sm"}).select(*DOC_COLUMNS)
+
+
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` of known clients with marks for the rows that rank first: newest, newest_an and newest_sm.
+
+    The statuses need no other rank, so one partial aggregate finds them.
+    """
     keys = ["people_id", "family"]
-    date = F.col("actual_date")
-    docs = dense_rank_desc(docs, keys, date, "rn")
-    docs = dense_rank_desc(docs, keys, F.struct(F.coalesce(F.col("_an"), F.lit(False)), date), "rn_an")
-    docs = dense_rank_desc(docs, keys, F.struct(F.coalesce(F.col("_sm"), F.lit(False)), date), "rn_sm")
-    return docs.drop("_an", "_sm")
+    marks = {"newest": F.struct("actual_date"), "newest_an": F.struct("_an", "actual_date"), "newest_sm": F.struct("_sm", "actual_date")}
+    known = docs.where(F.col("people_id").isNotNull())
+    tops = known.groupBy(*keys).agg(*[F.max(order).alias(f"_{name}") for name, order in marks.items()])
+    return known.join(tops, keys).withColumns({name: order == F.col(f"_{name}") for name, order in marks.items()})
 
 
 DOC_COLUMNS = ["event_log_id", "people_id", "event_name", "family", "program_name", "plan_type", "plan_date",
@@ -201,15 +217,15 @@ def person_picks(docs: DataFrame) -> DataFrame:
     form = F.when(money, F.lit("Money")).otherwise(F.lit("Other")).alias("form_type")
     person_plan = F.col("family") == "Person Plan"
     aggs = [
-        tied((event == "Eligibility Determination") & (F.col("rn") == 1)).alias("_elig"),
+        tied((event == "Eligibility Determination") & (F.col("newest"))).alias("_elig"),
         newest(event.isin("Care Plan", "Care Plan Update")).alias("_care"),
         newest((money | other_money) & funds_scope, form).alias("_funds"),
         *[newest(event.isin(*events)).alias(f"_plan{i}") for i, (_, events, _) in enumerate(PROGRAM_PLANS)],
-        F.collect_list(F.when(person_plan & (F.col("rn_an") == 1), F.struct(F.col("plan_date").alias("d"))))
+        F.collect_list(F.when(person_plan & (F.col("newest_an")), F.struct(F.col("plan_date").alias("d"))))
         .alias("_annual"),
-        F.collect_list(F.when(person_plan & (F.col("rn_sm") == 1), F.struct(F.col("plan_date").alias("d"))))
+        F.collect_list(F.when(person_plan & (F.col("newest_sm")), F.struct(F.col("plan_date").alias("d"))))
         .alias("_semi"),
-        *[tied((event == d) & (F.col("rn") == 1)).alias(f"_presence{i}") for i, d in enumerate(PRESENCE_DOCUMENTS)],
+        *[tied((event == d) & (F.col("newest"))).alias(f"_presence{i}") for i, d in enumerate(PRESENCE_DOCUMENTS)],
     ]
     return docs.groupBy("people_id").agg(*aggs)
 
@@ -316,7 +332,7 @@ class _Inputs:
     def __init__(self, roster: DataFrame, events: DataFrame, people: DataFrame, as_of, shared: bool = False):
         self.as_of = as_date(as_of)
         self.enrol = _with_key(roster_in_scope(roster, self.as_of))
-        self.joined = enrolments_with_picks(self.enrol, document_history(events, people))
+        self.joined = enrolments_with_picks(self.enrol, newest_documents(typed_documents(events, people)))
         if shared:
             checkpoint_root(events.sparkSession)
             self.joined = self.joined.checkpoint(eager=True)

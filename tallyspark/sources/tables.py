@@ -13,8 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     needs.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several tables from one folder, in the order given."""
-    return [read_table(spark, folder, n) for n in names]

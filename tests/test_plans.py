@@ -48,7 +48,8 @@ def test_compliance_documents_shuffled_once_per_key(spark, sf001):
     text = plan_text(compliance.run_eligibility_status(spark, sf001))
     people_shuffles = [line for line in text.splitlines()
                        if "Exchange hashpartitioning(people_id" in line]
-    assert len(people_shuffles) == 2  # ranks by (person, family), picks by person
+    assert len(people_shuffles) == 2  # newest dates by (person, family), picks by person
+    assert "Window" not in text
 
 
 def test_extract_scans_each_table_twice_at_most(spark, sf001):
