@@ -30,8 +30,8 @@ from ..functions.text import short_name
 from ..operators.numbering import newest_first_ranks
 from ..operators.relational import union_by_position
 from ..session import checkpoint_root, scratch_path
-from ..sources.sinks import write_table
 from ..sources.tables import read_table
+from ..sources.versions import publish
 
 DEFAULT_AS_OF = _dt.date(2021, 7, 1)
 NO_DATA = "NO DATA"
@@ -426,10 +426,8 @@ def compliance_report(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def publish_compliance_report(roster, events, people, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the report and replace the published table at ``path``; read it back."""
-    report = compliance_report(roster, events, people, as_of)
-    write_table(report, path)
-    return report.sparkSession.read.parquet(path)
+    """Rebuild the report and replace the published table at ``path`` in one step; read it back."""
+    return publish(compliance_report(roster, events, people, as_of), path)
 
 
 def status_counts(roster, events, people, as_of=DEFAULT_AS_OF) -> DataFrame:

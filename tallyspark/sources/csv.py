@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import number_rows
-from .sinks import replace_table
+from .versions import publish
 
 # Local timestamps in exports: date, time and an optional microsecond fraction.
 DEFAULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -30,10 +30,11 @@ def load_csv(spark: SparkSession, path: str, schema: str, header: bool = True,
 def reload_table(spark: SparkSession, csv_path: str, schema: str, target: str, **options) -> DataFrame:
     """Replace every row of the table at ``target`` with the CSV files' rows.
 
-    The files are parsed completely into a staging copy first, so a bad
-    line leaves the previous table in place; reruns give the same table.
+    The new rows become visible once all files are parsed, so a bad line
+    leaves the previous table in place; reruns give the same table. Read it
+    with ``versions.read_published``.
     """
-    return replace_table(load_csv(spark, csv_path, schema, **options), target)
+    return publish(load_csv(spark, csv_path, schema, **options), target)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> list[str]:

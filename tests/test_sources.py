@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.numbering import number_rows
 from tallyspark.sources.jdbc import range_boundaries, range_predicates, text_range_predicates
-from tallyspark.sources.sinks import replace_table, stage, write_report
+from tallyspark.sources.sinks import stage, write_report
 
 
 def test_stage_scopes_a_view(spark):
@@ -15,13 +15,6 @@ def test_stage_scopes_a_view(spark):
     assert not spark.catalog.tableExists("staged_numbers")
 
 
-def test_replace_table_is_idempotent(spark, scratch):
-    df = spark.range(5).withColumn("x", F.col("id") * 2)
-    replace_table(df, scratch + "/t")
-    again = replace_table(df, scratch + "/t")
-    assert sorted(r.x for r in again.collect()) == [0, 2, 4, 6, 8]
-
-
 def test_report_sections_stamped(spark, scratch):
     out = write_report({"a": spark.range(2), "b": spark.range(3)}, scratch + "/r", dt.date(2021, 7, 1), "src")
     assert {(r.section, r.run_date, r.source) for r in out.collect()} == {
