@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_marker, count_character, last_token, measure_residue
+from ..operators.graph import components
 from ..operators.numbering import number_rows
 from ..sources.tables import read_table
 
@@ -200,3 +201,38 @@ SELECT record_id, coalesce(nullif(email, ''), 'NO DATA') AS email, coalesce(null
        + (coalesce(address, '') = '')::INT + (coalesce(town, '') = '')::INT AS gaps
 FROM towns
 """
+
+
+# ---------------------------------------------------------------- records of one contact
+
+def merged_contacts(cells: DataFrame) -> DataFrame:
+    """Each record's contact: records that share an e-mail address or phone number, directly or through others.
+
+    Addresses and numbers are compared without outer spaces and letter case. A
+    contact is named by its smallest record. Every record is linked to the
+    smallest one with the same value, so a value that very many records share
+    costs one link each.
+    """
+    shared = F.col("value").contains("@") | F.col("value").contains("(")
+    values = cells.where(shared).select("record_id", F.lower(F.trim("value")).alias("value"))
+    lowest = values.groupBy("value").agg(F.min("record_id").alias("first"))
+    groups = components(values.join(lowest, "value").select(F.col("record_id").alias("a"), F.col("first").alias("b")))
+    records = cells.select("record_id").distinct().join(groups, F.col("record_id") == F.col("node"), "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("contact_id"))
+    sizes = records.groupBy("contact_id").agg(F.count(F.lit(1)).alias("records"))
+    return records.join(sizes, "contact_id").select("record_id", "contact_id", "records")
+
+
+def run_contact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return merged_contacts(read_table(spark, folder, "contact_cells"))
+
+
+CONTACT_MERGE_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT record_id, lower(trim(value, ' ')) AS value FROM contact_cells WHERE value LIKE '%@%' OR value LIKE '%(%'),
+neighbours AS (SELECT DISTINCT a.record_id AS a, b.record_id AS b FROM links a JOIN links b USING (value)),
+reached AS (
+  SELECT DISTINCT record_id AS a, record_id AS b FROM contact_cells
+  UNION SELECT r.a, n.b FROM reached r JOIN neighbours n ON r.b = n.a)
+SELECT a AS record_id, min(b) AS contact_id, count(*) AS records FROM reached GROUP BY a
+"""

@@ -451,3 +451,59 @@ SELECT vendor_name, count(*) FILTER (amount <> 0) AS open_invoices, sum(amount)
        coalesce(sum(amount) FILTER (age IS NULL), 0) AS undated
 FROM balances LEFT JOIN invoices USING (invoice_id) GROUP BY vendor_name
 """
+
+
+# ---------------------------------------------------------------- invoices on which the books disagree
+
+def billing_reconciliation(journal: DataFrame, claims: DataFrame, invoices: DataFrame, codes=REVENUE_CODES) -> DataFrame:
+    """Invoices missing in the ledger, the claims or the register, billed twice, or numbered differently.
+
+    Each table is reduced to a row per invoice first, so the three meet in one
+    small aggregate. ``revenue`` is what the ledger books for the invoice;
+    identical exported lines count once. Largest revenue first.
+    """
+    def reduced(table: DataFrame, columns: list[str], **values: Column) -> DataFrame:
+        return table.select(*columns).distinct().groupBy("invoice_id").agg(
+            F.min("invoice_number").alias("lowest"), F.max("invoice_number").alias("highest"),
+            *[value.alias(name) for name, value in values.items()])
+
+    amount = F.coalesce("credit_amount", F.lit(0)) - F.coalesce("debit_amount", F.lit(0))
+    parts = [reduced(journal, JOURNAL_COLUMNS, ledger=F.count(F.lit(1)), revenue=F.sum(F.when(code_in("gl_code", codes), amount))),
+             reduced(claims, ["invoice_id", "invoice_number", "procedure_code", "plan_name"], claims=F.count(F.lit(1))),
+             reduced(invoices, ["invoice_id", "invoice_number", "vendor_name"], register=F.count(F.lit(1)), vendor_name=F.max("vendor_name"))]
+    together = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    found = together.groupBy("invoice_id").agg(
+        F.max("vendor_name").alias("vendor_name"), F.coalesce(F.max("revenue"), F.lit(0)).cast("decimal(31,4)").alias("revenue"),
+        F.array_compact(F.array(
+            F.when(F.max("ledger").isNull(), "no_ledger"), F.when(F.max("claims").isNull(), "no_claim"),
+            F.when(F.max("register").isNull(), "no_invoice"), F.when(F.max("claims") > 1, "several_claims"),
+            F.when(F.min("lowest") != F.max("highest"), "number_differs"))).alias("findings"))
+    return found.where(F.size("findings") > 0).select("invoice_id", "vendor_name", "findings", "revenue").orderBy(
+        F.col("revenue").desc(), "invoice_id")
+
+
+def run_billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return billing_reconciliation(_j(spark, folder), read_table(spark, folder, "claims"), read_table(spark, folder, "invoices"))
+
+
+BILLING_RECONCILIATION_SQL = """
+WITH ids AS (SELECT invoice_id FROM journal_entries UNION SELECT invoice_id FROM claims UNION SELECT invoice_id FROM invoices),
+numbers AS (
+  SELECT invoice_id, count(DISTINCT invoice_number) AS numbers FROM (
+    SELECT invoice_id, invoice_number FROM journal_entries UNION ALL SELECT invoice_id, invoice_number FROM claims
+    UNION ALL SELECT invoice_id, invoice_number FROM invoices) GROUP BY invoice_id),
+billed AS (SELECT invoice_id, count(*) AS claims FROM (SELECT DISTINCT * FROM claims) GROUP BY invoice_id),
+booked AS (
+  SELECT invoice_id, sum(CASE WHEN rtrim(gl_code) IN ('4010', '4020', '4030', '4040', '4050', '4060', '4070')
+                              THEN coalesce(credit_amount, 0) - coalesce(debit_amount, 0) ELSE 0 END) AS revenue
+  FROM (SELECT DISTINCT * FROM journal_entries) GROUP BY invoice_id),
+judged AS (
+  SELECT ids.invoice_id, (SELECT max(vendor_name) FROM invoices i WHERE i.invoice_id = ids.invoice_id) AS vendor_name,
+    list_filter([CASE WHEN booked.invoice_id IS NULL THEN 'no_ledger' END, CASE WHEN billed.invoice_id IS NULL THEN 'no_claim' END,
+                 CASE WHEN ids.invoice_id NOT IN (SELECT invoice_id FROM invoices) THEN 'no_invoice' END,
+                 CASE WHEN claims > 1 THEN 'several_claims' END, CASE WHEN numbers > 1 THEN 'number_differs' END],
+                lambda f: f IS NOT NULL) AS findings,
+    coalesce(revenue, 0)::DECIMAL(31,4) AS revenue
+  FROM ids LEFT JOIN booked USING (invoice_id) LEFT JOIN billed USING (invoice_id) JOIN numbers USING (invoice_id))
+SELECT * FROM judged WHERE len(findings) > 0 ORDER BY revenue DESC, invoice_id
+"""
