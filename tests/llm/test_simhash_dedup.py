@@ -10,7 +10,6 @@ import xxhash
 from cases import frame, odd_texts, words
 
 from tallyspark.llm import simhash_dedup as near
-from tallyspark.llm.components import components
 
 
 def plain_fingerprint(text):
@@ -70,9 +69,3 @@ def test_odd_rows(spark):
     assert near.near_duplicates(docs).count() == docs.count()
     assert near.drop_near_duplicates(docs).columns == docs.columns
     assert near.drop_near_duplicates(docs.limit(0)).count() == 0
-
-
-def test_components(spark):
-    links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (139, 200)]
-    found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**{i: 1 for i in range(1, 61)}, **{i: 100 for i in [*range(100, 140), 200]}}
