@@ -3,12 +3,13 @@
 Each block starts afresh, so it can be decoded and checked alone. Within a
 block, two predictions compete for the next id: the one that last followed the
 same two ids (order 2) and the one that last followed the same single id (order
-1). How often each was right so far, given how sure both are, sets the share of
-the coding range that it gets; the rest of the range is divided by the ids' own
-frequencies (order 0), which the frame of blocks stores once.
+1). How often each was right so far, given whether it was right last time, sets
+the share of the coding range that it gets; the rest of the range is divided by
+the ids' own frequencies (order 0), which the blocks of a part store once.
 
-All blocks of a frame are coded side by side: one array operation codes one id
-in every block.
+All blocks of a part are coded side by side. Reading must go id by id, one array
+operation for all blocks. Writing knows all ids, so the predictions and shares of
+whole blocks come from a few sorts, and only the coder itself goes step by step.
 
 A store is a Parquet table with a row per frame: where it stands in the order of
 documents, its documents and their lengths, and the coded bytes.
@@ -30,171 +31,201 @@ from .rows import slices
 from .tokens import encoder, tokenizer_json
 
 BLOCK = 1024            # ids in a block
-SLOTS = 1 << 10         # remembered contexts per order and block
+SLOTS = 1 << 8          # remembered contexts per order and block
 SHARE, BASE = 24, 16    # bits of the whole range, and of the order-0 table in it
+PART = 1 << 20          # ids that are coded together
 FRAME_BYTES = 4 << 20   # text in a frame
-_U = np.uint64
-
-
-# Share of the range per outcome seen, by the number of all outcomes.
-_PART = ((1 << SHARE) - (1 << BASE)) // np.maximum(np.arange(1024), 1)
-# Sureness of a prediction after it was wrong or right: [2 * level + right].
-_LEVEL = np.array([0, 1, 0, 2, 1, 3, 2, 3], np.int64)
-
-
-class Model:
-    """Predictions and their shares for one id at a time in each of ``lanes`` blocks."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.next1, self.next2 = np.zeros((2, lanes * SLOTS), np.int32)
-        self.sure1, self.sure2 = np.zeros((2, lanes * SLOTS), np.int8)
-        # Outcomes seen (order 2 right, order 1 right, neither) for each pair of sureness levels.
-        self.seen = np.tile(np.array([1, 1, 6], np.int32), lanes * 16)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-
-    def predict(self, n: int):
-        """Ids by order 2 and order 1 for the first ``n`` lanes, and the shares of the range for them and for order 0."""
-        lane, mixed = self.lane[:n], self.last[:n] * 40503
-        self.at1 = lane * SLOTS + (mixed >> 3 & SLOTS - 1)
-        self.at2 = lane * SLOTS + ((mixed ^ self.before[:n] * 30011) >> 2 & SLOTS - 1)
-        self.level1, self.level2 = self.sure1.take(self.at1), self.sure2.take(self.at2)
-        self.case = (lane * 16 + (self.level2 * 4 + self.level1)) * 3
-        seen2, seen1 = self.seen.take(self.case), self.seen.take(self.case + 1)
-        part = _PART.take(seen2 + seen1 + self.seen.take(self.case + 2))
-        share1 = part * seen1
-        # Order 0 gets a whole number of units per entry of its table; order 2 takes what is left over.
-        unit = ((1 << SHARE) - part * seen2 - share1) >> BASE
-        share2 = (1 << SHARE) - share1 - (unit << BASE)
-        self.guess2, self.guess1 = self.next2.take(self.at2), self.next1.take(self.at1)
-        return self.guess2, self.guess1, share2, share1, unit
-
-    def update(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        right2, right1 = self.guess2 == ids, self.guess1 == ids
-        outcome = self.case + np.where(right2, 0, 2 - right1)
-        count = self.seen.take(outcome) + 2
-        self.seen[outcome] = count
-        full = self.case[count > 250]
-        for k in range(3 if len(full) else 0):
-            self.seen[full + k] = self.seen[full + k] // 2 + 1
-        for guess, sure, at, level, right in ((self.next2, self.sure2, self.at2, self.level2, right2),
-                                              (self.next1, self.sure1, self.at1, self.level1, right1)):
-            new = level < 2             # a prediction that was right before survives one miss
-            guess[at[new]] = ids[new]
-            sure[at] = _LEVEL.take(2 * level + right)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-def _table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids and their order-0 frequencies, which add up to 2 to the power ``BASE``."""
-    values, counts = np.unique(ids, return_counts=True)
-    scaled = np.maximum(1, counts * ((1 << BASE) - len(values)) // max(1, len(ids)))
-    scaled[np.argmax(scaled)] += (1 << BASE) - scaled.sum()
-    return values.astype(np.int64), scaled
 
-
-def encode_frame(ids: np.ndarray) -> bytes:
-    """Ids (below 2 to the power 16 different ones) as independent blocks with a table of lengths and checksums."""
-    ids = np.asarray(ids, np.int64)
-    if not len(ids):
-        return b""
-    values, counts = _table(ids)
-    starts = np.cumsum(counts) - counts
-    place = np.searchsorted(values, ids)
+# Outcomes seen in one situation, packed: order 2 right, order 1 right, all, with ten bits each.
+_RIGHT2, _RIGHT1, _NEITHER = (1 << 20) + 1, (1 << 20) + (1 << 10), 1 << 20
+# Share of the range per outcome, by the number of all outcomes. Before the first, eight count as seen: one, one and six.
+_PER_OUTCOME = ((1 << SHARE) - (1 << BASE)) // (8 + 2 * np.arange(BLOCK))
+
+
+def _shares(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shares of the range for order 2 and order 1, and for each unit of the order-0 table."""
+    part = _PER_OUTCOME.take(seen >> 20)
+    share1 = part * (1 + 2 * (seen >> 10 & 1023))
+    unit = ((1 << SHARE) - share1 - part * (1 + 2 * (seen & 1023))) >> BASE
+    return (1 << SHARE) - share1 - (unit << BASE), share1, unit      # order 2 takes what is left over
+
+
+def _contexts(last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the contexts of order 1 and order 2."""
+    mixed = last * 40503
+    return mixed >> 5 & SLOTS - 1, (mixed ^ before * 30011) >> 4 & SLOTS - 1
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the order that brings equal keys together, and which places continue a run of them."""
+    order = np.argsort(keys.astype(np.uint8), axis=1, kind="stable")
+    ordered = np.take_along_axis(keys, order, 1)
+    return order, np.concatenate([np.zeros((len(keys), 1), bool), ordered[:, 1:] == ordered[:, :-1]], 1)
+
+
+def _predicted(ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """For each id what its slot held before: twice the id that last came there, plus 1 if the guess was right then."""
+    order, goes_on = _runs(slots)
+    own = np.take_along_axis(ids, order, 1)
+    guess, right = np.zeros_like(own), np.zeros_like(own)
+    guess[:, 1:] = own[:, :-1] * goes_on[:, 1:]
+    right[:, 1:] = (guess == own)[:, :-1] & goes_on[:, 1:]
+    held = np.empty_like(own)
+    np.put_along_axis(held, order, guess << 1 | right, 1)
+    return held
+
+
+def _outcomes(case: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+    """Packed outcomes seen in each id's case before it."""
+    order, goes_on = _runs(case)
+    total = np.cumsum(np.take_along_axis(outcome, order, 1), 1, dtype=np.int64) - np.take_along_axis(outcome, order, 1)
+    first = np.maximum.accumulate(np.where(goes_on, 0, np.arange(case.shape[1])), 1)
+    seen = np.empty(case.shape, np.int32)
+    np.put_along_axis(seen, order, (total - np.take_along_axis(total, first, 1)).astype(np.int32), 1)
+    return seen
+
+
+def _encode_part(ids: np.ndarray, counted: np.ndarray) -> bytes:
+    """Ids, of which each occurs ``counted[id]`` times, as independent blocks with each block's length and checksum."""
+    # The order-0 table: distinct ids and their frequencies, which add up to 2 to the power BASE.
+    values = np.flatnonzero(counted)
+    counts = np.maximum(1, counted[values] * ((1 << BASE) - len(values)) // len(ids))
+    counts[np.argmax(counts)] += (1 << BASE) - counts.sum()
     lanes = -(-len(ids) // BLOCK)
-    sizes = np.full(lanes, BLOCK)
-    sizes[-1] = len(ids) - BLOCK * (lanes - 1)
-    model, low, span = Model(lanes), np.zeros(lanes, _U), np.full(lanes, 1 << 48, _U)
-    words = np.zeros((lanes, 2 * BLOCK + 8), np.int64)     # 16-bit digits; a carry may stand above
-    used = np.full(lanes, 0)
-    grid, spots = np.zeros((BLOCK, lanes), np.int64), np.zeros((BLOCK, lanes), np.int64)
-    grid.T.flat[:len(ids)], spots.T.flat[:len(ids)] = ids, place
+    grid = np.zeros((lanes, BLOCK), np.int32)
+    places = np.cumsum(counted > 0, dtype=np.int32) - 1         # contexts and guesses use the ids' places in the table
+    grid.flat[:len(ids)] = places.take(ids)
+    last, before = np.zeros_like(grid), np.zeros_like(grid)
+    last[:, 1:], before[:, 2:] = grid[:, :-1], grid[:, :-2]
+    held1, held2 = map(_predicted, (grid, grid), _contexts(last, before))
+    right2, right1 = held2 >> 1 == grid, held1 >> 1 == grid
+    outcome = np.where(right2, _RIGHT2, np.where(right1, _RIGHT1, _NEITHER)).astype(np.int32)
+    share2, share1, unit = _shares(_outcomes((held2 & 1) << 1 | held1 & 1, outcome))
+    starts = (np.cumsum(counts) - counts).astype(np.int32)
+    start = np.where(right2, 0, np.where(right1, share2, share2 + share1 + starts.take(grid) * unit))
+    width = np.where(right2, share2, np.where(right1, share1, counts.astype(np.int32).take(grid) * unit))
+    start.flat[len(ids):], width.flat[len(ids):] = 0, 1 << SHARE     # nothing after the end
+    start, width = np.ascontiguousarray(start.T), np.ascontiguousarray(width.T)
+
+    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48)
+    digits, moved = [], []          # the top 16 of 48 bits at each step, with any carry above them, and where they left
 
     def shift(which: np.ndarray) -> None:
-        """Move the top 16 of 48 bits of ``low`` out, with any carry."""
-        words[which, used[which]] = (low[which] >> _U(32)).astype(np.int64)
-        used[which] += 1
-        low[which] = (low[which] & _U(0xFFFFFFFF)) << _U(16)
-
-    for step in range(int(sizes.max())):
-        n = lanes if step < sizes[-1] else lanes - 1
-        own, spot = grid[step, :n], spots[step, :n]
-        guess2, guess1, share2, share1, unit = model.predict(n)
-        first, second = guess2 == own, guess1 == own
-        start = np.where(first, 0, np.where(second, share2, share2 + share1 + starts[spot] * unit))
-        width = np.where(first, share2, np.where(second, share1, counts[spot] * unit))
-        grain = span[:n] >> _U(SHARE)
-        low[:n] += grain * start.astype(_U)
-        span[:n] = grain * width.astype(_U)
-        for _ in range(2):
-            small = np.flatnonzero(span[:n] < _U(1 << 32))
-            if len(small):
-                shift(small)
-                span[small] <<= _U(16)
-        model.update(own)
-    every = np.arange(lanes)
+        digits.append((low >> 32).astype(np.int32))
+        moved.append(which)
+        np.copyto(low, (low & 0xFFFFFFFF) << 16, where=which)
+        np.copyto(span, span << 16, where=which)
+
+    for step in range(BLOCK):
+        grain = span >> SHARE
+        low += grain * start[step]
+        np.multiply(grain, width[step], out=span)
+        while (small := span < 1 << 32).any():
+            shift(small)
     for _ in range(3):
-        shift(every)
-    for column in range(words.shape[1] - 1, 0, -1):         # carries run from the last digit to the first
-        words[:, column - 1] += words[:, column] >> 16
-    digits = (words & 0xFFFF).astype("<u2")
-    blocks = [digits[i, :used[i]].tobytes() for i in range(lanes)]
-    crcs = [zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK].astype("<u4").tobytes()) for i in range(lanes)]
+        shift(np.ones(lanes, bool))
+    moved = np.array(moved).T
+    used = moved.sum(1)
+    digits = np.array(digits).T[moved].astype(np.int64)
+    while (carry := digits >> 16).any():
+        digits &= 0xFFFF
+        digits[:-1] += carry[1:]
+    crcs = [zlib.crc32(ids[at:at + BLOCK].astype("<u4").tobytes()) for at in range(0, len(ids), BLOCK)]
     table = zlib.compress(np.concatenate([np.diff(values, prepend=0), counts]).astype("<u4").tobytes())
     head = np.array([len(ids), len(values), len(table)], "<u4").tobytes()
-    return b"".join([head, table, used.astype("<u4").tobytes(), np.array(crcs, "<u4").tobytes(), *blocks])
+    return b"".join([head, table, used.astype("<u4").tobytes(), np.array(crcs, "<u4").tobytes(), digits.astype("<u2").tobytes()])
 
 
-def decode_frame(data: bytes) -> np.ndarray:
-    """The ids of a frame; a block whose checksum differs raises ValueError."""
-    if not data:
-        return np.zeros(0, np.int64)
+def _decode_part(data: bytes) -> np.ndarray:
     total, distinct, size = np.frombuffer(data, "<u4", 3).tolist()
     values, counts = np.frombuffer(zlib.decompress(data[12:12 + size]), "<u4").astype(np.int64).reshape(2, distinct)
     values, starts = np.cumsum(values), np.cumsum(counts) - counts
-    spot_of = np.repeat(np.arange(distinct), counts)
+    place_of = np.repeat(np.arange(distinct), counts)
     lanes = -(-total // BLOCK)
     used, crcs = np.frombuffer(data, "<u4", 2 * lanes, 12 + size).astype(np.int64).reshape(2, lanes)
-    digits = np.frombuffer(data, "<u2", -1, 12 + size + 8 * lanes).astype(_U) if (size % 2 == 0) else \
-        np.frombuffer(data[12 + size + 8 * lanes:], "<u2").astype(_U)
-    digits = np.append(digits, np.zeros(4, _U))
+    digits = np.append(np.frombuffer(data[12 + size + 8 * lanes:], "<u2").astype(np.int64), np.zeros(4, np.int64))
     read = np.cumsum(used) - used
-    code = digits[read] << _U(32) | digits[read + 1] << _U(16) | digits[read + 2]
-    read = read + 3
-    model, span = Model(lanes), np.full(lanes, 1 << 48, _U)
-    out = np.zeros((BLOCK, lanes), np.int64)
-    last = total - BLOCK * (lanes - 1)
-    for step in range(BLOCK if lanes > 1 else last):
-        n = lanes if step < last else lanes - 1
-        guess2, guess1, share2, share1, unit = model.predict(n)
-        grain = span[:n] >> _U(SHARE)
+    code = digits[read] << 32 | digits[read + 1] << 16 | digits[read + 2]
+    read += 3
+    span = np.full(lanes, 1 << 48)
+    slots, cases = np.arange(lanes) * SLOTS, np.arange(lanes) * 4
+    held1, held2, seen = (np.zeros(lanes * width, np.int64) for width in (SLOTS, SLOTS, 4))
+    last, before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+    out = np.zeros((BLOCK, lanes), np.int32)
+    end = total - BLOCK * (lanes - 1)
+    for step in range(BLOCK if lanes > 1 else end):
+        if step == end:             # the last block is shorter
+            code, read, span, slots, cases, last, before = (x[:-1] for x in (code, read, span, slots, cases, last, before))
+        at1, at2 = _contexts(last, before)
+        at1 += slots
+        at2 += slots
+        guess1, guess2 = held1.take(at1), held2.take(at2)
+        case = cases + ((guess2 & 1) << 1 | guess1 & 1)
+        known = seen.take(case)
+        share2, share1, unit = _shares(known)
+        both = share2 + share1
+        grain = span >> SHARE
         # Both numbers are below 2 to the power 49, so the quotient of floats has the right whole part.
-        at = np.minimum((code[:n] / grain).astype(np.int64), (1 << SHARE) - 1)
-        first, second = at < share2, at < share2 + share1
-        spot = spot_of.take(np.clip(((at - share2 - share1) / unit).astype(np.int64), 0, (1 << BASE) - 1))
-        own = np.where(first, guess2, np.where(second, guess1, values[spot]))
-        start = np.where(first, 0, np.where(second, share2, share2 + share1 + starts[spot] * unit))
-        width = np.where(first, share2, np.where(second, share1, counts[spot] * unit))
-        code[:n] -= grain * start.astype(_U)
-        span[:n] = grain * width.astype(_U)
-        for _ in range(2):
-            small = np.flatnonzero(span[:n] < _U(1 << 32))
-            if len(small):
-                code[small] = code[small] << _U(16) | digits[read[small]]
-                read[small] += 1
-                span[small] <<= _U(16)
-        out[step, :n] = own
-        model.update(own)
-    ids = out.T.ravel()[:total]
+        at = np.minimum(code / grain, (1 << SHARE) - 1).astype(np.int64)
+        own = place_of.take(((at - both) / unit).astype(np.int64), mode="clip")
+        start, width = both + starts.take(own) * unit, counts.take(own) * unit
+        known += _NEITHER
+        held = own << 1
+        right = np.flatnonzero(at < both)       # blocks in which a guess was right
+        one, two, share = guess1[right], guess2[right], share2[right]
+        first = at[right] < share
+        found = np.where(first, two, one) >> 1
+        own[right], start[right], width[right] = found, np.where(first, 0, share), np.where(first, share, share1[right])
+        known[right] += np.where(first, _RIGHT2 - _NEITHER, _RIGHT1 - _NEITHER)
+        seen[case] = known
+        held[right] = found << 1 | (one >> 1 == found)
+        held1[at1] = held
+        held[right] = found << 1 | first
+        held2[at2] = held
+        code = code - grain * start
+        span = grain * width
+        while (small := span < 1 << 32).any():
+            moved = small * 16
+            code = code << moved | digits.take(read, mode="clip") * small
+            span <<= moved
+            read = read + small
+        out[step, :len(own)] = own
+        last, before = own, last
+    ids = values.take(out.T.ravel()[:total], mode="clip")
     for i, crc in enumerate(crcs.tolist()):
         if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK].astype("<u4").tobytes()) != crc:
             raise ValueError(f"block {i} is damaged")
     return ids
 
 
+def encode_frame(ids: np.ndarray) -> bytes:
+    """Any number of ids (places in a vocabulary) as parts of at most ``PART``, each with its length in front.
+
+    So the memory needed doesn't grow with the longest document. A part with too
+    many different ids for the order-0 table is halved.
+    """
+    parts, waiting = [], [ids[at:at + PART] for at in range(0, len(ids), PART)][::-1]
+    while waiting:
+        part = waiting.pop()
+        counted = np.bincount(part)
+        if np.count_nonzero(counted) > 1 << BASE - 1:
+            waiting += [part[len(part) // 2:], part[:len(part) // 2]]
+            continue
+        data = _encode_part(part, counted)
+        parts += [len(data).to_bytes(4, "little"), data]
+    return b"".join(parts)
+
+
+def decode_frame(data: bytes) -> np.ndarray:
+    """The ids of a frame; a block whose checksum differs raises ValueError."""
+    found, at = [np.zeros(0, np.int64)], 0
+    while at < len(data):
+        size = int.from_bytes(data[at:at + 4], "little")
+        found.append(_decode_part(data[at + 4:at + 4 + size]))
+        at += 4 + size
+    return np.concatenate(found)
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Write the ids of all texts, each closed by the end id, in ascending doc_id order (NULL first).
 

@@ -23,6 +23,16 @@ def test_round_trip(n, kinds, skew, seed):
     assert (store.decode_frame(store.encode_frame(ids)) == ids).all()
 
 
+def test_parts(monkeypatch):
+    """Long documents are cut into parts, and so are those with more different ids than an order-0 table holds."""
+    many = np.random.default_rng(2).permutation(150_000)
+    assert (store.decode_frame(store.encode_frame(many)) == many).all()
+    monkeypatch.setattr(store, "PART", 3000)
+    few = many % 700
+    assert (store.decode_frame(store.encode_frame(few)) == few).all()
+    assert len(store.decode_frame(store.encode_frame(few[:0]))) == 0
+
+
 def test_predictable_ids_shrink_and_damage_shows():
     ids = np.tile(np.random.default_rng(1).integers(0, 40000, 50), 400)
     data = store.encode_frame(ids)
