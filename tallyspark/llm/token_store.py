@@ -31,10 +31,10 @@ from .rows import slices
 from .tokens import encoder, tokenizer_json
 
 BLOCK = 1024            # ids in a block
-SLOTS = 1 << 8          # remembered contexts per order and block
+SLOTS = 1 << 7          # remembered contexts per order and block
 SHARE, BASE = 24, 16    # bits of the whole range, and of the order-0 table in it
-PART = 1 << 20          # ids that are coded together
-FRAME_BYTES = 4 << 20   # text in a frame
+PART = 1 << 21          # ids that are coded together
+FRAME_BYTES = 6 << 20   # text in a frame
 
 # Outcomes seen in one situation, packed: order 2 right, order 1 right, all, with ten bits each.
 _RIGHT2, _RIGHT1, _NEITHER = (1 << 20) + 1, (1 << 20) + (1 << 10), 1 << 20
@@ -44,7 +44,7 @@ _PER_OUTCOME = ((1 << SHARE) - (1 << BASE)) // (8 + 2 * np.arange(BLOCK))
 
 def _shares(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shares of the range for order 2 and order 1, and for each unit of the order-0 table."""
-    part = _PER_OUTCOME.take(seen >> 20)
+    part = _PER_OUTCOME.take(seen >> 20).astype(seen.dtype, copy=False)
     share1 = part * (1 + 2 * (seen >> 10 & 1023))
     unit = ((1 << SHARE) - share1 - part * (1 + 2 * (seen & 1023))) >> BASE
     return (1 << SHARE) - share1 - (unit << BASE), share1, unit      # order 2 takes what is left over
@@ -57,34 +57,49 @@ def _contexts(last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the order that brings equal keys together, and which places continue a run of them."""
-    order = np.argsort(keys.astype(np.uint8), axis=1, kind="stable")
-    ordered = np.take_along_axis(keys, order, 1)
+    """The order that brings equal keys of a row together, as places in the whole array, and which continue a run of them."""
+    order = np.argsort(keys.astype(np.uint8), axis=1, kind="stable") + np.arange(0, keys.size, keys.shape[1])[:, None]
+    ordered = keys.take(order)
     return order, np.concatenate([np.zeros((len(keys), 1), bool), ordered[:, 1:] == ordered[:, :-1]], 1)
 
 
 def _predicted(ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """For each id what its slot held before: twice the id that last came there, plus 1 if the guess was right then."""
     order, goes_on = _runs(slots)
-    own = np.take_along_axis(ids, order, 1)
+    own = ids.take(order)
     guess, right = np.zeros_like(own), np.zeros_like(own)
     guess[:, 1:] = own[:, :-1] * goes_on[:, 1:]
     right[:, 1:] = (guess == own)[:, :-1] & goes_on[:, 1:]
     held = np.empty_like(own)
-    np.put_along_axis(held, order, guess << 1 | right, 1)
+    held.reshape(-1)[order] = guess << 1 | right
     return held
 
 
 def _outcomes(case: np.ndarray, outcome: np.ndarray) -> np.ndarray:
     """Packed outcomes seen in each id's case before it."""
     order, goes_on = _runs(case)
-    total = np.cumsum(np.take_along_axis(outcome, order, 1), 1, dtype=np.int64) - np.take_along_axis(outcome, order, 1)
-    first = np.maximum.accumulate(np.where(goes_on, 0, np.arange(case.shape[1])), 1)
+    own = outcome.take(order)
+    total = np.cumsum(own, 1, dtype=np.int64) - own
+    # Sums only grow along a row, so the largest one at a run's start is that of the current run.
+    total -= np.maximum.accumulate(np.where(goes_on, 0, total), 1)
     seen = np.empty(case.shape, np.int32)
-    np.put_along_axis(seen, order, (total - np.take_along_axis(total, first, 1)).astype(np.int32), 1)
+    seen.reshape(-1)[order] = total
     return seen
 
 
+def _intervals(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each id of whole blocks lies in the coding range: its start and its width."""
+    last, before = np.zeros_like(ids), np.zeros_like(ids)
+    last[:, 1:], before[:, 2:] = ids[:, :-1], ids[:, :-2]
+    slots1, slots2 = _contexts(last, before)
+    held1, held2 = _predicted(ids, slots1), _predicted(ids, slots2)
+    right2, right1 = held2 >> 1 == ids, held1 >> 1 == ids
+    outcome = np.where(right2, _RIGHT2, np.where(right1, _RIGHT1, _NEITHER)).astype(np.int32)
+    share2, share1, unit = _shares(_outcomes((held2 & 1) << 1 | held1 & 1, outcome))
+    start = np.where(right2, 0, np.where(right1, share2, share2 + share1 + starts.take(ids) * unit))
+    return start, np.where(right2, share2, np.where(right1, share1, counts.take(ids) * unit))
+
+
 def _encode_part(ids: np.ndarray, counted: np.ndarray) -> bytes:
     """Ids, of which each occurs ``counted[id]`` times, as independent blocks with each block's length and checksum."""
     # The order-0 table: distinct ids and their frequencies, which add up to 2 to the power BASE.
@@ -95,17 +110,11 @@ def _encode_part(ids: np.ndarray, counted: np.ndarray) -> bytes:
     grid = np.zeros((lanes, BLOCK), np.int32)
     places = np.cumsum(counted > 0, dtype=np.int32) - 1         # contexts and guesses use the ids' places in the table
     grid.flat[:len(ids)] = places.take(ids)
-    last, before = np.zeros_like(grid), np.zeros_like(grid)
-    last[:, 1:], before[:, 2:] = grid[:, :-1], grid[:, :-2]
-    held1, held2 = map(_predicted, (grid, grid), _contexts(last, before))
-    right2, right1 = held2 >> 1 == grid, held1 >> 1 == grid
-    outcome = np.where(right2, _RIGHT2, np.where(right1, _RIGHT1, _NEITHER)).astype(np.int32)
-    share2, share1, unit = _shares(_outcomes((held2 & 1) << 1 | held1 & 1, outcome))
-    starts = (np.cumsum(counts) - counts).astype(np.int32)
-    start = np.where(right2, 0, np.where(right1, share2, share2 + share1 + starts.take(grid) * unit))
-    width = np.where(right2, share2, np.where(right1, share1, counts.astype(np.int32).take(grid) * unit))
-    start.flat[len(ids):], width.flat[len(ids):] = 0, 1 << SHARE     # nothing after the end
-    start, width = np.ascontiguousarray(start.T), np.ascontiguousarray(width.T)
+    starts, counts = (np.cumsum(counts) - counts).astype(np.int32), counts.astype(np.int32)
+    start, width = np.empty((2, BLOCK, lanes), np.int32)
+    for at in range(0, lanes, 64):      # few blocks at a time stay in the processor's cache
+        start[:, at:at + 64], width[:, at:at + 64] = (x.T for x in _intervals(grid[at:at + 64], starts, counts))
+    start[len(ids) - BLOCK * lanes + BLOCK:, -1], width[len(ids) - BLOCK * lanes + BLOCK:, -1] = 0, 1 << SHARE   # nothing after the end
 
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48)
     digits, moved = [], []          # the top 16 of 48 bits at each step, with any carry above them, and where they left

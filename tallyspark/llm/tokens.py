@@ -9,8 +9,10 @@ not met yet go through the tokenizer.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() < 1 << 16 else "<u4")
         self.lower = lower
-        # A word of small ASCII letters needs neither normalising nor splitting, only its bytes' symbols.
+        # A word of small Latin letters needs neither normalising nor splitting, only its bytes' symbols.
         simple = json.loads(content)
         simple |= {"normalizer": None, "pre_tokenizer": simple["pre_tokenizer"]["pretokenizers"][-1]}
         self.simple = Tokenizer.from_str(json.dumps(simple))
@@ -78,13 +80,21 @@ class Encoder:
         words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data.translate(None, _BLANKS))])
         return words.dictionary_encode(), np.searchsorted(starts, offsets[1:])
 
+    @staticmethod
+    def _is_plain(word: bytes) -> bool:
+        """Whether a word is made of small Latin letters only, which neither normalising nor splitting changes."""
+        if word.isascii():
+            return word.isalpha() and word.islower()
+        text = word.decode()
+        return text.isalpha() and text.islower() and max(text) < "\u0180"
+
     def _ids(self, words: list[bytes]) -> list[bytes]:
         """Ids of distinct words, packed."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        plain = [w for w in new if w.isalpha() and w.islower()]
-        rest = [w for w in new if not (w.isalpha() and w.islower())]
+            self.known = {w: self.known[w] for w in words if w in self.known}       # common words come again
+        plain, rest = [], []
+        for word in itertools.filterfalse(self.known.__contains__, words):
+            (plain if self._is_plain(word) else rest).append(word)
         # Many plain words share one result, which the ids that close a word divide.
         lots = [plain[at:at + 1000] for at in range(0, len(plain), 1000)]
         for lot, found in zip(lots, self.simple.encode_batch_fast([[w.decode() for w in lot] for lot in lots],
@@ -96,8 +106,8 @@ class Encoder:
                 continue
             self.known.update(zip(lot, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))))
         for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [self.known[w] for w in words]
+            self.known[word] = array(self.dtype.char, found.ids).tobytes()
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by the end id, and where each text ends. NULL is an empty text."""
