@@ -30,6 +30,7 @@ from ..functions.text import short_name
 from ..operators.numbering import newest_first_ranks
 from ..operators.relational import union_by_position
 from ..session import checkpoint_root, scratch_path
+from ..sources.jdbc import read_sliced_evenly
 from ..sources.tables import read_table
 from ..sources.versions import publish
 
@@ -532,22 +533,17 @@ def approval_lag_by_staff(events: DataFrame, people: DataFrame) -> DataFrame:
         "staff_id", F.col("name").alias("staff_name"), "approved", "dated", "median_lag", "mean_lag")
 
 
-def import_remote_event_log(spark: SparkSession, url: str, slices: int = 4,
-                            properties: dict | None = None,
-                            people_boundaries: list[str] | None = None) -> DataFrame:
+def import_remote_event_log(spark: SparkSession, url: str, slices: int = 4, properties: dict | None = None) -> DataFrame:
     """Read the document log and people from a database in parallel; add author names.
 
-    The log is sliced on ``actual_date``; people are sliced on ranges of
-    ``people_id`` (hexadecimal-looking ids by default).  Names are joined in
-    Spark after the read.
+    The log is sliced by ``actual_date`` and people by ``people_id``, each into
+    parts with about the same number of rows.  Names are joined in Spark after
+    the read.
     """
-    from ..sources.jdbc import read_sliced_by_range, read_sliced_by_text
-
     props = dict(properties or {})
     props.setdefault("preferTimestampNTZ", "true")
-    events = read_sliced_by_range(spark, url, "event_log", "actual_date", slices, props)
-    bounds = people_boundaries or ["4", "8", "c"]
-    people = read_sliced_by_text(spark, url, "people", "people_id", bounds, props)
+    events = read_sliced_evenly(spark, url, "event_log", "actual_date", slices, props)
+    people = read_sliced_evenly(spark, url, "people", "people_id", slices, props)
     names = staff_names(people).select(F.col("staff_id").alias("_sid"), F.col("name").alias("staff"))
     joined = events.join(names, events["staff_id"] == names["_sid"], "left")
     return joined.select(*[events[c] for c in EVENT_COLUMNS],

@@ -22,6 +22,7 @@ from ..functions.dates import calendar_months, month_label, month_start
 from ..functions.money import rounded_percent
 from ..operators.relational import duplicate_keys
 from ..session import checkpoint_root, scratch_path
+from ..sources.layout import write_buckets
 from ..sources.sinks import path_exists, write_table
 from ..sources.tables import read_table
 
@@ -269,6 +270,16 @@ def read_vertical(spark: SparkSession, path: str, business_type: int) -> DataFra
     return read_unified(spark, path).where(F.col("business_type") == business_type)
 
 
+def bucketed_orders(companies: DataFrame, orders: DataFrame, path: str, name: str, buckets: int = 64) -> DataFrame:
+    """The unified table joined from buckets stored under ``path``, as tables ``name``_companies and ``name``_orders.
+
+    Once stored, the tables join on the company in every later job without
+    moving a row between executors. Orders of no known company are stored too.
+    """
+    return unified_orders(write_buckets(companies, f"{name}_companies", "id", buckets, f"{path}/companies"),
+                          write_buckets(orders, f"{name}_orders", "company_id", buckets, f"{path}/orders"))
+
+
 def publish_validated_orders(companies: DataFrame, orders: DataFrame, orders_path: str,
                              quarantine_path: str) -> DataFrame:
     """Write valid rows to the order table and the rest, with reasons, to quarantine.
@@ -390,6 +401,12 @@ def run_build_vertical_tables(spark: SparkSession, folder: str, path: str | None
                                  path or scratch_path(spark, "unified_orders"))
 
 
+def run_bucketed_orders(spark: SparkSession, folder: str, path: str | None = None, name: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "buckets")
+    return bucketed_orders(read_table(spark, folder, "companies"), read_table(spark, folder, "shop_orders"), path,
+                           name or path.rsplit("/", 1)[-1].replace("-", "_"))
+
+
 def run_validate_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "validated_orders")
     return publish_validated_orders(read_table(spark, folder, "companies"), read_table(spark, folder, "shop_orders"),
