@@ -6,7 +6,8 @@ window of its documents there; only hits leave the scan, and each one is
 verified word for word before it counts. Only SQL expressions are used.
 
 A benchmark is small, which ``most_windows`` checks. A larger one is not sent
-to the tasks: the documents' windows are then joined with it on their hashes.
+to the tasks: the hashes of the documents' windows are then joined with it, and
+only the documents that share a hash are read again to verify the words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .rows import ROW, durable, numbered, text_key, without_rows
+from .rows import ROW, durable, free_name, numbered, text_key, without_rows
 
 # Words are runs of digits, letters and all characters beyond ASCII.
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -51,7 +52,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
 
 
 def _hits(words: Column, hashes: Column, width: int, known: list[int] | None) -> Column:
-    """(at, width, hash, gram) of the windows of this width whose hash is known, or of all windows."""
+    """(at, width, hash, gram) of the windows of this width whose hash is known, or of all windows, then without words."""
     starts = F.when(F.size(hashes) >= width, F.sequence(F.lit(1), F.size(hashes) - width + 1)) \
         .otherwise(F.array().cast("array<int>"))
 
@@ -62,7 +63,18 @@ def _hits(words: Column, hashes: Column, width: int, known: list[int] | None) ->
         starts = F.filter(starts, lambda i: window_hash(i).isin(known))
     return F.transform(starts, lambda i: F.struct(
         (i - 1).alias("at"), F.lit(width).alias("width"), window_hash(i).alias("hash"),
-        F.array_join(F.slice(words, i, width), " ").alias("gram")))
+        (F.lit(None).cast("string") if known is None else F.array_join(F.slice(words, i, width), " ")).alias("gram")))
+
+
+def _read_again(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates (doc_id, text_key, at, width, gram) whose words stand in their document."""
+    candidates = durable(candidates)
+    asked = candidates.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(
+        asked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))) \
+        .select("id", "key", word_array(F.col("text")).alias("words")).dropDuplicates(["id", "key"])
+    return candidates.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).where(
+        F.array_join(F.slice("words", F.col("at") + 1, F.col("width")), " ") == F.col("gram"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_windows: int = 200_000) -> DataFrame:
@@ -87,7 +99,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_
 
     scan = docs.select("doc_id", text_key().alias("text_key"), _let(word_array(F.col("text")), found).alias("found"))
     scan = numbered(scan.select("doc_id", "text_key", "found.n_words", "found.hits"))
-    verified = scan.select(ROW, F.explode("hits").alias("hit")).select(ROW, "hit.*").join(grams, ["width", "hash", "gram"])
+    hits = scan.select(ROW, "doc_id", "text_key", F.inline("hits"))
+    verified = hits.join(grams, ["width", "hash", "gram"]) if small else _read_again(docs, hits.drop("gram").join(grams, ["width", "hash"]))
     spans = F.array_sort(F.collect_set(F.struct("at", "width")))
     shared = verified.groupBy(ROW).agg(spans.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     state = F.struct(F.lit(0).alias("end"), F.lit(0).alias("covered"))
@@ -106,14 +119,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with the shared words cut out of ``text``; clean texts and all other columns stay as they are."""
+    key, shared = free_name(docs, "text_key"), free_name(docs, "spans")
+    same_id = free_name(docs, "same_id")
     spans = contamination(docs, benchmark, window).where("n_hit > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).distinct()
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
-    pieces = F.regexp_extract_all(docs["text"], F.lit(f"{BREAK}*{WORD}+"), F.lit(0))
-    left = F.filter(pieces, lambda p, i: ~F.exists(F.col("_spans"), lambda s: (i >= s["at"]) & (i < s["at"] + s["width"])))
-    cut = F.concat(F.array_join(left, ""), F.regexp_extract(docs["text"], f"{BREAK}*$", 0))
-    return joined.select(*[(F.when(F.col("_spans").isNull(), docs[c]).otherwise(cut).alias(c) if c == "text" else docs[c])
-                           for c in docs.columns])
+        F.col("doc_id").alias(same_id), F.col("text_key").alias(key), F.col("spans").alias(shared)).distinct()
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.xxhash64("text") == F.col(key)), "left")
+    pieces = F.regexp_extract_all("text", F.lit(f"{BREAK}*{WORD}+"), F.lit(0))
+    left = F.filter(pieces, lambda p, i: ~F.exists(shared, lambda s: (i >= s["at"]) & (i < s["at"] + s["width"])))
+    cut = F.concat(F.array_join(left, ""), F.regexp_extract("text", f"{BREAK}*$", 0))
+    return joined.withColumn("text", F.when(F.col(shared).isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
 
 
 def run_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,14 @@ def numbered(df: DataFrame) -> DataFrame:
     return durable(df.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_key(text: str = "text") -> Column:
     """A 64-bit key of a text; with doc_id it tells rows apart that share an id."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..sources.tables import read_table
-from .rows import durable, map_texts, slices
+from .rows import durable, free_name, map_texts, slices
 
 ORDERS = (4, 5, 6)
 BUCKET_BITS = 20
@@ -131,27 +131,29 @@ def train(rows: DataFrame, most_features: int = 5_000, least_texts: int = 3) ->
 
     # Stored before the next Python step, so that no task needs two Python workers at once.
     found = durable(_features(rows, model.table()))
-    fitted = LogisticRegression(maxIter=60, regParam=1e-4, standardization=False, aggregationDepth=2).fit(
-        durable(found.select(F.col("label").cast("double").alias("label"), scaled("features").alias("features"))))
+    # The sample is bounded, and each of the fit's many rounds costs a task per partition.
+    found = found.select(F.col("label").cast("double").alias("label"), scaled("features").alias("features")).coalesce(8)
+    fitted = LogisticRegression(maxIter=60, regParam=1e-4, standardization=False, aggregationDepth=2).fit(durable(found))
     return ToxicityModel(buckets, ratios * fitted.coefficients.toArray(), float(fitted.intercept))
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity`` between 0 and 1 (replaced if it exists); empty and NULL texts are scored too."""
-    docs = docs.drop("toxicity")
+def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name`` between 0 and 1 (replaced if it exists); empty and NULL texts are scored too."""
+    docs = docs.drop(name)
 
     def score(batches):
         table = model.table()
         for part in slices(batches):
             scores = pa.array(model.score(part.column("text").to_pylist(), table))
-            yield pa.RecordBatch.from_arrays([*part.columns, scores], names=[*part.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*part.columns, scores], names=[*part.schema.names, name])
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more; columns unchanged."""
-    return score_documents(docs, model).where(F.col("toxicity") < threshold).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return score_documents(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
 def in_fold(parts: int, fold: int):

@@ -7,6 +7,7 @@ import re
 
 import pytest
 from cases import frame, odd_texts, words
+from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination as deco
 
@@ -64,3 +65,19 @@ def test_odd_rows_and_empty_tables(spark):
     assert deco.contamination(docs, bench).count() == docs.count()
     assert deco.contamination(docs, bench.limit(0)).where("n_hit > 0").count() == 0
     assert deco.contamination(docs.limit(0), bench).count() == 0
+
+
+def test_own_columns_stay(spark):
+    bench = spark.createDataFrame(ITEMS[:2], "item_id long, text string")
+    names = ["_id", "_key", "_spans", "spans", "text_key", "same_id", "n_hit", "_row"]
+    docs = spark.createDataFrame([(1, words(51, 12)), (2, "clean")], "doc_id long, text string").selectExpr("*", *[f"doc_id + {i} AS {n}" for i, n in enumerate(names)])
+    cut = deco.cut_contaminated(docs, bench)
+    assert cut.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in cut.collect()) == sorted(tuple(r)[2:] for r in docs.collect())
+    assert [tuple(r) for r in deco.drop_contaminated(docs, bench).collect()] == [tuple(r) for r in docs.where("doc_id = 2").collect()]
+
+
+def test_large_benchmarks_store_no_words_of_clean_documents(spark):
+    bench = spark.createDataFrame(ITEMS, "item_id long, text string")
+    clean = deco._hits(F.array(F.lit("a"), F.lit("b")), F.array(F.lit(1).cast("long"), F.lit(2).cast("long")), 2, None)
+    assert [h.gram for h in bench.limit(1).select(clean.alias("hits")).first().hits] == [None]

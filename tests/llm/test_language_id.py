@@ -60,3 +60,12 @@ def test_odd_rows(spark):
     assert lid.learn_languages(docs) == {}
     assert {r.lang_pred for r in lid.identify(docs, {}).collect()} == {"und"}
     assert lid.identify(docs.limit(0), models).count() == 0
+
+
+def test_held_out_languages_are_never_learned_from(spark, tiny, scratch):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    docs.withColumn("lang", F.when(in_fold(4, 2), "xx").otherwise(F.col("lang"))).write.parquet(f"{scratch}/documents.parquet")
+    first, second = (lid.run_language_id(spark, folder) for folder in (tiny, scratch))
+    assert [(f.name, f.dataType.simpleString()) for f in first.schema] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))

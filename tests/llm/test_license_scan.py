@@ -75,3 +75,10 @@ def test_odd_rows(spark, scratch):
     assert rows[0][1:] == (0, 0, None, None, "", "", 0.0)
     assert rows[len(texts) - 2][1:] == (9, 2, 1, 5, "mit", "mit", 1.0)
     assert rows[len(texts) - 1][1:] == (3, 0, None, None, "", "all-rights-reserved", 1.0)
+
+
+def test_phrase_inside_a_notice_counts():
+    """The notice is made up for the test."""
+    own = scan.NoticeAutomaton(notices=(("own", "released under the mit license today"),))
+    assert own.scan("it is Released under the MIT license today")[1] == [("mit", 3)]
+    assert own.scan("under the mit license")[1] == [("mit", 0)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from cases import frame, odd_texts, words
+from pyspark.sql import functions as F
 
 from tallyspark.llm import toxicity
 
@@ -56,3 +57,38 @@ def test_long_text_is_read_to_its_end(model):
     body = words(9, 400_000)
     clean, toxic = model.score([body, body + " grobnik Zwackel plimpf"], table)
     assert toxic > clean
+
+
+def test_features_equal_a_plain_count():
+    texts = ["Ab, ab cd!", None, "", "x", words(3, 300), "été -- ÉTÉ"]
+
+    def bucket(gram: bytes) -> int:
+        return int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 64 - toxicity.BUCKET_BITS
+
+    want = set()
+    for i, text in enumerate(texts):
+        letters = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in (text or "").encode()).lower()
+        padded = b" " + b" ".join(letters.split()) + b" "
+        want |= {(i, bucket(padded[at:at + n])) for n in toxicity.ORDERS for at in range(len(padded) - n + 1)}
+    row, feature = toxicity.ngram_buckets(texts)
+    found = set(zip(row.tolist(), feature.tolist()))
+    # N-grams over the gap between two texts belong to no text; they hold a zero byte, which no word has.
+    assert want <= found and len(found - want) <= 2 * sum(toxicity.ORDERS) * len(texts)
+
+
+def test_own_columns_stay(spark, model):
+    docs = frame(spark, odd_texts()).selectExpr("*", "0.123D AS toxicity", "1 AS Toxicity_")
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.columns == docs.columns and {(r.toxicity, r.Toxicity_) for r in kept.collect()} == {(0.123, 1)}
+
+
+def test_held_out_labels_are_never_learned_from(spark, tiny, scratch):
+    docs, labels = (spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = toxicity.in_fold(3, 1)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))).write.parquet(f"{scratch}/labels.parquet")
+    first, second = (toxicity.run_toxicity(spark, folder) for folder in (tiny, scratch))
+    assert [(f.name, f.dataType.simpleString()) for f in first.schema] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    close = {r.doc_id: r.score for r in first.collect()}
+    assert all(abs(r.score - close[r.doc_id]) < 1e-6 for r in second.collect())
