@@ -159,7 +159,8 @@ def company_buyer_overlap(companies: DataFrame, orders: DataFrame) -> DataFrame:
 
     Counted from distinct (company, buyer) rows, so repeated orders change nothing.
     """
-    buyers = orders.where(F.col("userid").isNotNull()).select(F.col("company_id").alias("id"), "userid").distinct()
+    buyers = orders.where(F.col("userid").isNotNull()).select(F.col("company_id").alias("id"), "userid").distinct() \
+        .join(companies.select("id"), "id", "left_semi")
     known = companies.join(buyers.groupBy("id").agg(F.count("*").alias("buyers")), "id")
 
     def side(name: str) -> DataFrame:
