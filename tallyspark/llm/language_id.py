@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -75,28 +76,56 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-@functools.lru_cache(maxsize=512)
-def parser(text: bytes) -> np.ndarray:
-    """Steps of a greedy parse against ``text``: at [state + symbol], the next state (times two) plus one if a phrase begins."""
-    moves = suffix_automaton(text)
-    steps = np.zeros((len(moves), SYMBOLS), np.int32)
-    for symbol, target in moves[0].items():
-        steps[:, symbol] = target * SYMBOLS
-    steps = steps * 2 + 1
-    for state, own in enumerate(moves[1:], 1):
-        for symbol, target in own.items():
-            steps[state, symbol] = target * SYMBOLS * 2
-    return steps.ravel()
+class Steps(NamedTuple):
+    """Transitions of an automaton, interleaved in one array so that a language takes about a megabyte.
+
+    Those of a state stand at ``base[state] + symbol``; ``owner`` tells whose they are.
+    """
 
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    begin: np.ndarray       # the state after a phrase's first symbol
 
-def count_phrases(blocks: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
+
+@functools.lru_cache(maxsize=512)
+def parser(text: bytes) -> Steps:
+    """Steps of a greedy parse against ``text``. The root owns none: every phrase begins there."""
+    moves = suffix_automaton(text)
+    begin = np.zeros(SYMBOLS, np.int32)
+    begin[list(moves[0])] = list(moves[0].values())
+    size = 2 * sum(map(len, moves)) + 4 * SYMBOLS
+    owner, target, base = [-1] * size, [0] * size, [0] * len(moves)
+    last = size - SYMBOLS
+    free = 0
+    # States with many transitions look for a gap first; the many with one take what is left, in order.
+    for state in sorted(range(1, len(moves)), key=lambda s: -len(moves[s])):
+        own = moves[state]
+        if len(own) == 1:
+            (symbol, after), = own.items()
+            while owner[free + symbol] >= 0:
+                free += 1
+            at = free
+        else:
+            at = state * 7919 % last
+            while any(owner[at + symbol] >= 0 for symbol in own):
+                at = (at + 1) % last
+        base[state] = at
+        for symbol, after in own.items():
+            owner[at + symbol], target[at + symbol] = state, after
+    return Steps(*(np.array(x, np.int32) for x in (base, owner, target)), begin)
+
+
+def count_phrases(blocks: np.ndarray, lengths: np.ndarray, steps: Steps) -> np.ndarray:
     """Phrases in each block; ``blocks`` has a column per block, longest first."""
     state, phrases = np.zeros(blocks.shape[1], np.int32), np.zeros(blocks.shape[1], np.int32)
     active = np.searchsorted(-lengths, -np.arange(len(blocks)), side="left")
     for row, n in zip(blocks, active.tolist()):
-        step = steps[state[:n] + row[:n]]
-        phrases[:n] += step & 1
-        state[:n] = step >> 1
+        own, symbol = state[:n], row[:n]
+        at = steps.base.take(own) + symbol
+        ends = steps.owner.take(at) != own
+        phrases[:n] += ends
+        state[:n] = np.where(ends, steps.begin.take(symbol), steps.target.take(at))
     return phrases
 
 
@@ -124,7 +153,7 @@ def learn_languages(docs: DataFrame, texts_each: int = 200, symbols_each: int =
 
     The drawn texts share ``symbols_each`` equally, so one long document can't
     stand for its language. Each gives a stretch from a random place, so a
-    passage that opens many texts can't either. Each language takes up to 16 MB
+    passage that opens many texts can't either. Each language takes about 1.5 MB
     in a worker that parses with it.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")

@@ -69,3 +69,10 @@ def test_held_out_languages_are_never_learned_from(spark, tiny, scratch):
     assert [(f.name, f.dataType.simpleString()) for f in first.schema] == [
         ("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_a_hundred_languages_fit_in_a_worker():
+    rng = np.random.default_rng(4)
+    sizes = [sum(array.nbytes for array in lid.parser((rng.integers(0, 27, 32_000) * rng.integers(0, 2, 32_000)).astype(np.uint8).tobytes()))
+             for _ in range(3)]
+    assert 100 * max(sizes) < 200e6
