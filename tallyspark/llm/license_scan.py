@@ -88,8 +88,9 @@ class NoticeAutomaton:
                 self.ends[last].add((number, at))
         for state in sorted(range(1, len(self.moves)), key=self.length.__getitem__, reverse=True):
             self.ends[self.link[state]] |= self.ends[state]
-        # Phrases that end in a state once that many words match, also as the end of a longer run.
-        self.whole = [{(n, at) for n, at in ends if n < len(phrases) and at == self.sizes[n]} for ends in self.ends]
+        # Phrases that a state's longest run is or, by its links, ends with; a phrase's last words alone are not the phrase.
+        self.whole = [{(n, at) for n, at in ends if n < len(phrases) and at == self.sizes[n] == length}
+                      for ends, length in zip(self.ends, self.length)]
         self.whole[0] = set()
         for state in sorted(range(1, len(self.moves)), key=self.length.__getitem__):
             self.whole[state] |= self.whole[self.link[state]]

@@ -82,3 +82,11 @@ def test_phrase_inside_a_notice_counts():
     own = scan.NoticeAutomaton(notices=(("own", "released under the mit license today"),))
     assert own.scan("it is Released under the MIT license today")[1] == [("mit", 3)]
     assert own.scan("under the mit license")[1] == [("mit", 0)]
+
+
+def test_last_words_of_a_phrase_are_not_the_phrase():
+    """Notices share words with the phrases: "public license version 2" also ends like the Apache phrase."""
+    for _, notice in scan.NOTICES:
+        assert scan.usual_notices().scan(notice)[1] == [], notice
+    text = "licensed under the gnu general public license version 2, not the Apache License, Version 2.0"
+    assert scan.usual_notices().scan(text)[1] == [("apache-2", 11)]
