@@ -11,7 +11,6 @@ import datetime as _dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +56,15 @@ def return_forecast(orders: DataFrame, cutoff=_dt.date(2021, 7, 1), horizon: int
     earlier = [lookback_bound(cutoff, horizon * i) for i in range(1, lessons + 1)]
     rows = buyer_features(buyer_months(orders, cutoff), [cutoff, *earlier], horizon).checkpoint()
     inputs = [c for c in rows.columns if c not in ("userid", "date", "label", "active")]
-    known = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    past, now = known.where(F.col("date") != F.lit(cutoff)), known.where(F.col("date") == F.lit(cutoff))
+    past, now = rows.where(F.col("date") != F.lit(cutoff)), rows.where(F.col("date") == F.lit(cutoff))
     share, kinds = past.agg(F.avg("label"), F.count_distinct("label")).first()
     if kinds < 2:
         scored = now.select("userid", F.lit(float(share or 0)).alias("p_return"))
     else:
-        model = LogisticRegression(maxIter=50, regParam=1e-3).fit(past)
-        scored = model.transform(now).select("userid", vector_to_array("probability")[1].alias("p_return"))
+        model = LogisticRegression(maxIter=50, regParam=1e-3).fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(past))
+        # The model itself can't go to the tasks: its training summary holds the session, which can't be sent once it has observed a query.
+        odds = sum((F.col(c) * float(weight) for c, weight in zip(inputs, model.coefficients)), F.lit(float(model.intercept)))
+        scored = now.select("userid", (1 / (1 + F.exp(-odds))).alias("p_return"))
     return scored.withColumn("will_return", F.col("p_return") > 0.5)
 
 

@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 from conftest import data_root
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyspark.plans.forecast import return_forecast
@@ -43,3 +44,10 @@ def test_without_lessons(spark, sf001):
     june = orders.where("date_completed_localtime >= '2021-06-01' and date_completed_localtime < '2021-07-01'")
     assert {(r.p_return, r.will_return) for r in return_forecast(june).collect()} == {(0.0, False)}
     assert return_forecast(orders.limit(0)).count() == 0
+
+
+def test_forecast_after_an_observation_in_the_same_session(spark, sf001):
+    orders, seen = spark.read.parquet(f"{sf001}/shop_orders.parquet"), Observation()
+    assert orders.observe(seen, F.count(F.lit(1)).alias("rows")).count() == seen.get["rows"]
+    rows = return_forecast(orders).collect()
+    assert rows and all(0 < r.p_return < 1 for r in rows)
