@@ -155,3 +155,10 @@ def test_histogram_counts_sum_to_non_null(spark, sf001):
                       "education_num": census.where("education_num IS NOT NULL").count()}
     bins = {r.column_name: r.n for r in hist.groupBy("column_name").count().withColumnRenamed("count", "n").collect()}
     assert bins == {"age": 15, "education_num": 10}
+
+
+def test_training_rows_are_dealt_to_even_parts(spark):
+    rows = spark.range(0, 10_000, 1, 1)
+    sizes = C.in_even_parts(rows, "id", 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r[1] for r in sizes) < 1300
+    assert C.in_even_parts(rows, "id", 10_000) is rows
