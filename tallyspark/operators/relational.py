@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PART_ROWS = 250_000     # rows that a task groups by nearly unique keys, about 300 MB
+
 
 def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "occurrences") -> DataFrame:
     """Key values seen in two or more rows, with their row counts.
@@ -51,6 +53,17 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in columns])
 
 
+def in_even_parts(rows: DataFrame, key: str, most: int = PART_ROWS, count: int | None = None) -> DataFrame:
+    """``rows`` in parts of about ``most`` rows, dealt by a key of many values; a small table stays as it is.
+
+    Files with few distinct values are small, so a single one can hold millions of
+    rows, and a task that groups them by nearly unique keys keeps them all in memory.
+    ``count`` is the number of rows, if it is known already.
+    """
+    count = rows.count() if count is None else count
+    return rows.repartition(-(-count // most), key) if count > most else rows
+
+
 def union_by_position(frames: list[DataFrame]) -> DataFrame:
     """Append frames by column position, keeping duplicates."""
     return reduce(lambda a, b: a.union(b), frames)

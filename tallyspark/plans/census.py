@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_label
 from ..operators import bayes, profiling
+from ..operators.relational import in_even_parts
 from ..sources import csv as csv_source
 from ..session import checkpoint_root, scratch_path
 from ..sources.tables import read_table
@@ -171,15 +172,6 @@ CATEGORICAL_COLUMNS = ["workclass", "education", "marital_status", "occupation",
 TRAINING_ROWS = 200_000     # rows of a training task, nearly 300 MB as the trees keep them
 
 
-def in_even_parts(rows: DataFrame, key: str, most: int = TRAINING_ROWS) -> DataFrame:
-    """``rows`` in parts of about ``most`` rows, dealt by a unique key; a small table stays as it is.
-
-    Files with few distinct values are small, so a single one can hold millions of rows.
-    """
-    count = rows.count()
-    return rows.repartition(-(-count // most), key) if count > most else rows
-
-
 def income_classifier(census: DataFrame, test_every: int = 5, iterations: int = 15,
                       depth: int = 5, seed: int = 7) -> DataFrame:
     """Train gradient-boosted trees on the training rows and score the held-out rows.
@@ -208,7 +200,7 @@ def income_classifier(census: DataFrame, test_every: int = 5, iterations: int =
                         outputCol="_features", handleInvalid="keep"),
         GBTClassifier(labelCol="_y", featuresCol="_features", maxIter=iterations, maxDepth=depth, seed=seed),
     ]
-    model = Pipeline(stages=stages).fit(in_even_parts(train, "row_id"))
+    model = Pipeline(stages=stages).fit(in_even_parts(train, "row_id", TRAINING_ROWS))
     scored = model.transform(test).withColumn("p_high", vector_to_array("probability")[1])
     return scored.select("row_id",
                          F.when(F.col("p_high") > 0.5, F.lit(HIGH)).otherwise(F.lit(LOW)).alias("predicted"),

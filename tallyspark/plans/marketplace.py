@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_months, month_label, month_start
 from ..functions.money import rounded_percent
-from ..operators.relational import duplicate_keys
+from ..operators.relational import duplicate_keys, in_even_parts
 from ..session import checkpoint_root, scratch_path
 from ..sources.layout import write_buckets
 from ..sources.sinks import path_exists, write_table
@@ -140,7 +140,8 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
 
 
 def _distinct_joined(companies: DataFrame, orders: DataFrame) -> DataFrame:
-    return unified_orders(companies, orders.select(*ORDER_COLUMNS).distinct())
+    """The unified table with repeated order rows counted once, in parts whose size doesn't grow with the table."""
+    return unified_orders(companies, in_even_parts(orders.select(*ORDER_COLUMNS), "orderid").distinct())
 
 
 def company_order_summary(companies: DataFrame, orders: DataFrame) -> DataFrame:

@@ -141,3 +141,12 @@ def test_buyer_overlap_counts_each_buyer_once(spark):
     orders = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, 3), (2, 2), (2, 3), (2, 4), (3, 9), (3, None), (1, None), (8, 1)],
                                    "company_id long, userid long")
     assert [tuple(r) for r in m.company_buyer_overlap(companies, orders).collect()] == [(1, 2, None, 7, 2, 3, 3, 0.5)]
+
+
+def test_tasks_dont_grow_with_the_order_table(spark):
+    orders = spark.range(3_000_000).selectExpr("id % 50 as company_id", "id as orderid", "cast(1 as decimal(19,4)) as totalspend",
+                                               "timestamp_ntz'2021-03-05 00:00:00' as date_completed_localtime", "id as userid")
+    companies = spark.range(50).selectExpr("id", "1 as business_type", "true as is_active")
+    for rows in (m._distinct_joined(companies, orders),):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 3_000_000 and max(sizes) < 300_000
