@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, calendar_months, lookback_bound, month_start
+from ..operators.relational import in_even_parts
 from ..session import checkpoint_root
 from ..sources.tables import read_table
 
@@ -22,9 +23,14 @@ RECENT_MONTHS = 12
 
 
 def buyer_months(orders: DataFrame, before: _dt.date) -> DataFrame:
-    """(userid, month, orders, last): each buyer's months with orders before a date; repeated order rows count once."""
+    """(userid, month, orders, last): each buyer's months with orders before a date; repeated order rows count once.
+
+    All months of a buyer are in one part, and parts don't grow with the table.
+    """
     known = orders.where(F.col("userid").isNotNull() & (F.col("date_completed_localtime") < F.lit(_dt.datetime.combine(before, _dt.time()))))
-    return (known.select("orderid", "userid", "date_completed_localtime").distinct()
+    count = known.count()
+    once = in_even_parts(known.select("orderid", "userid", "date_completed_localtime"), "orderid", count=count).distinct()
+    return (in_even_parts(once, "userid", count=count)
                  .groupBy("userid", month_start("date_completed_localtime").alias("month"))
                  .agg(F.count(F.lit(1)).alias("orders"), F.to_date(F.max("date_completed_localtime")).alias("last")))
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.plans import forecast
 from tallyspark.plans import marketplace as m
 from tallyspark.sources.tables import read_table
 
@@ -147,6 +148,6 @@ def test_tasks_dont_grow_with_the_order_table(spark):
     orders = spark.range(3_000_000).selectExpr("id % 50 as company_id", "id as orderid", "cast(1 as decimal(19,4)) as totalspend",
                                                "timestamp_ntz'2021-03-05 00:00:00' as date_completed_localtime", "id as userid")
     companies = spark.range(50).selectExpr("id", "1 as business_type", "true as is_active")
-    for rows in (m._distinct_joined(companies, orders),):
+    for rows in (m._distinct_joined(companies, orders), forecast.buyer_months(orders, dt.date(2021, 7, 1))):
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 3_000_000 and max(sizes) < 300_000
