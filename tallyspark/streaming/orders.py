@@ -4,15 +4,18 @@ All jobs take a streaming DataFrame (any source: files, Kafka, ...) and
 write through a checkpointed sink, so a stopped query restarts where it
 left off without losing or double-counting rows:
 
-* ``start_order_ingest``: de-duplicated order table.  Stateful
-  ``dropDuplicates`` on ``orderid`` (no watermark, so late rows are never
-  dropped) into the exactly-once file sink.
-* ``start_monthly_spend`` and ``start_latest_documents``: stateful
-  aggregations in update mode.  Each micro-batch's changed rows go to a
-  folder of their own through ``foreachBatch``; a replayed batch overwrites
-  its own folder, so the changelog stays exact.  Every ``WHOLE_EVERY``-th
-  batch writes the current row of every key instead, and ``read_changelog``
-  starts there, so its work doesn't grow with the number of batches.
+* ``start_order_ingest``: de-duplicated order table.  The state holds the
+  order ids seen so far (no watermark, so late rows are never dropped); new
+  orders go into the exactly-once file sink.
+* ``start_latest_documents``: stateful aggregation in update mode.  Each
+  micro-batch's changed rows go to a folder of their own through
+  ``foreachBatch``; a replayed batch overwrites its own folder, so the
+  changelog stays exact.  Every ``WHOLE_EVERY``-th batch writes the current
+  row of every key instead, and ``read_changelog`` starts there, so its work
+  doesn't grow with the number of batches.
+* ``start_monthly_spend``: the same state of order ids.  Each batch adds the
+  orders and spend of its new orders to the changelog, and
+  ``read_monthly_spend`` sums them up.
 * ``start_cohort_counts``: the state holds each user's order months.  When
   they change, the user leaves the cohort cells of the old months (-1) and
   enters those of the new ones (+1), so a late order moves its user to the
@@ -22,15 +25,21 @@ left off without losing or double-counting rows:
 State grows with the distinct keys (order ids, users, client and document
 pairs); ``use_rocksdb_state`` switches the session to the RocksDB state
 store so that state lives on local disk rather than the executor heap.
+Order ids and users are many and small, so the state keeps them in ``GROUPS``
+packed groups by their hash: a batch reads and writes a group once, not every
+id by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import calendar_months, month_start
 from ..operators.relational import latest_per_key
@@ -47,14 +56,59 @@ def _start(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+# ---------------------------------------------------------------- new orders
+
+GROUPS = 1 << 10    # of order ids or users in the state; a checkpoint is bound to this number
+
+
+def _group(key: str) -> Column:
+    """The state group of a key; NULL has one of its own."""
+    return F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(GROUPS))).otherwise(-1).cast("int").alias("group")
+
+
+def _packed(columns: dict) -> pd.DataFrame:
+    """One row with an array per column, which passes from Python to Spark much faster than many rows."""
+    return pd.DataFrame({name: [values] for name, values in columns.items()})
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select("group", F.inline(F.arrays_zip(*columns)))
+
+
+def _keep_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first row of every order id that the state doesn't hold yet."""
+    seen = np.frombuffer(state.get[0], np.int64) if state.exists else np.empty(0, np.int64)
+    for orders in batches:
+        ids, first = np.unique(orders["orderid"].to_numpy(), return_index=True)
+        new = np.isin(ids, seen, assume_unique=True, invert=True)
+        seen = np.concatenate([seen, ids[new]])
+        yield _packed({"group": key[0]} | {c: orders[c].to_numpy()[first[new]] for c in orders.columns if c != "group"})
+    state.update((seen.tobytes(),))
+
+
+def new_orders(orders: DataFrame) -> DataFrame:
+    """Each orderid of a stream once, however late or often it is repeated.
+
+    The other columns pass through the state function as text, which is exact
+    for numbers, decimals, dates and timestamps.
+    """
+    columns = orders.columns
+    rows = orders.select(_group("orderid"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c == "orderid" else F.col(c).cast("string")
+                                              for c in columns])
+    packed = ", ".join(f"`{c}` ARRAY<{'BIGINT' if c == 'orderid' else 'STRING'}>" for c in columns)
+    fresh = _unpacked(rows.groupBy("group").applyInPandasWithState(
+        _keep_unseen, f"group INT, {packed}", "seen BINARY", "append", GroupStateTimeout.NoTimeout), columns)
+    fresh = fresh.withColumn("orderid", F.when(F.col("group") >= 0, F.col("orderid")))
+    return fresh.select(*[F.col(c).cast(orders.schema[c].dataType).alias(c) for c in columns])
+
+
 # ---------------------------------------------------------------- order ingest
 
 def start_order_ingest(orders: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each new orderid once to the Parquet order table at ``target``."""
-    deduped = orders.dropDuplicates(["orderid"])
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", checkpoint).option("path", target))
+    writer = (new_orders(orders).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", target))
     return _start(writer, available_now).start()
 
 
@@ -101,22 +155,32 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return _newest(_since_whole(spark, path), keys)
 
 
-def monthly_spend_updates(orders: DataFrame) -> DataFrame:
-    """Running orders and spend per (company, month) over distinct order ids."""
-    deduped = orders.dropDuplicates(["orderid"])
-    return deduped.groupBy("company_id", month_start("date_completed_localtime").alias("month_start")).agg(
+def monthly_spend(orders: DataFrame) -> DataFrame:
+    """Orders and spend per (company, month) of different orders."""
+    return orders.groupBy(*SPEND_KEYS).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("totalspend").cast("decimal(29,4)").alias("total_spend"))
 
 
+def _total_spend(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*SPEND_KEYS).agg(
+        F.sum("orders").alias("orders"), F.sum("total_spend").cast("decimal(29,4)").alias("total_spend"))
+
+
 def start_monthly_spend(orders: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                         whole_every: int = WHOLE_EVERY) -> StreamingQuery:
-    return start_changelog(monthly_spend_updates(orders), path, checkpoint, SPEND_KEYS, available_now, whole_every)
+    """Keep the orders and spend of every company and month current at ``path`` while orders arrive."""
+    write = _changelog_writer(path, _total_spend, whole_every)
+    new = new_orders(orders.select(
+        "orderid", "company_id", month_start("date_completed_localtime").alias("month_start"), "totalspend"))
+    writer = (new.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: write(monthly_spend(batch), number)))
+    return _start(writer, available_now).start()
 
 
 def read_monthly_spend(spark: SparkSession, path: str) -> DataFrame:
-    return read_changelog(spark, path, SPEND_KEYS).select(
-        "company_id", "month_start", F.col("orders").cast("bigint"), "total_spend")
+    """Current orders and spend per (company_id, month_start)."""
+    return _total_spend(_since_whole(spark, path))
 
 
 def latest_document_updates(events: DataFrame) -> DataFrame:

@@ -63,3 +63,38 @@ def test_changelog_with_whole_tables_keeps_newest_row_per_key(spark, scratch):
     got = {(r.company_id, r.month_start.month): (r.orders, int(r.total_spend)) for r in S.read_monthly_spend(spark, out).collect()}
     assert got == {(1, 1): (3, 7), (2, 1): (2, 6), (1, 2): (1, 3), (3, 3): (1, 5)}
     assert spark.read.parquet(out).where("whole = 'true'").select("batch_id").distinct().count() == 2
+
+
+def test_new_orders_keep_every_value_and_leave_out_repeats(spark, scratch):
+    first = [(1, 2**60 + 1, Decimal("999999999999999.9999"), dt.datetime(2021, 3, 5, 1, 2, 3, 456789), 2**60 + 3),
+             (None, 2**60 + 2, None, dt.datetime(9999, 12, 31), None), (2, 0, Decimal("-0.0001"), dt.datetime(1, 1, 1), 7),
+             (3, None, Decimal(1), dt.datetime(2021, 1, 1), 7)]
+    src, out, ckpt = scratch + "/src", scratch + "/table", scratch + "/ckpt"
+    for arrival, rows in (("a", first + first[:2]), ("b", first + [(1, 5, Decimal(5), dt.datetime(2021, 1, 1), 8)])):
+        spark.createDataFrame(rows, ORDER_SCHEMA).write.parquet(f"{src}/{arrival}")
+        S.start_order_ingest(spark.readStream.schema(ORDER_SCHEMA).parquet(src + "/*"), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.dtypes == spark.createDataFrame([], ORDER_SCHEMA).dtypes
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(first + [(1, 5, Decimal(5), dt.datetime(2021, 1, 1), 8)], key=repr)
+
+
+def _many_orders(spark, path):
+    """Three orders of each of 5,000 users in different months, each order twice."""
+    spark.range(30_000).selectExpr(
+        "1L AS company_id", "id % 15000 AS orderid", "1.5BD AS totalspend",
+        "CAST(add_months(DATE'2021-01-01', int(id % 15000 / 5000)) AS TIMESTAMP_NTZ) AS date_completed_localtime",
+        "id % 5000 AS userid").selectExpr("company_id", "orderid", "CAST(totalspend AS DECIMAL(19,4)) AS totalspend",
+                                         "date_completed_localtime", "userid").write.parquet(path + "/a")
+    return spark.readStream.schema(ORDER_SCHEMA).parquet(path + "/*")
+
+
+def _state_rows(query):
+    query.awaitTermination()
+    return max(sum(x["numRowsTotal"] for x in p["stateOperators"]) for p in query.recentProgress)
+
+
+def test_monthly_spend_keeps_order_ids_packed_in_the_state(spark, scratch):
+    query = S.start_monthly_spend(_many_orders(spark, scratch + "/src"), scratch + "/log", scratch + "/ckpt")
+    assert _state_rows(query) <= S.GROUPS
+    assert sorted((r.month_start.month, r.orders, r.total_spend) for r in S.read_monthly_spend(spark, scratch + "/log").collect()) == [
+        (month, 5000, Decimal(7500)) for month in (1, 2, 3)]
