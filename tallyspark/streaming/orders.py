@@ -202,39 +202,53 @@ def read_latest_documents(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohort counts
 
+FIRST_MONTH = "DATE'1970-01-01'"
+NO_MONTH = np.iinfo(np.int32).max       # of an order without a date
+HISTORY = {"business_type": np.int32, "userid": np.int64, "month": np.int32}
+
+
 def user_months(orders: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each (business_type, userid, month_start) once, from a stream of orders and the static companies table."""
-    c = companies.where(F.col("business_type").isNotNull()).select("id", "business_type")
+    """(business_type, userid, month) of each order, months counted from ``FIRST_MONTH``, with the user's state group."""
+    c = companies.where(F.col("business_type").isNotNull()).select("id", F.col("business_type").cast("int"))
+    month = calendar_months(F.expr(FIRST_MONTH), "date_completed_localtime")
     return (orders.where(F.col("userid").isNotNull())
                   .join(c, orders["company_id"] == c["id"], "inner")
-                  .select("business_type", "userid", month_start("date_completed_localtime").alias("month_start"))
-                  .dropDuplicates(["business_type", "userid", "month_start"]))
-
-
-def user_histories(orders: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per (business_type, userid) its order months, each with the time of the batch that first held it."""
-    months = user_months(orders, companies).withColumn("seen", F.current_timestamp())
-    return months.groupBy("business_type", "userid").agg(F.collect_list(F.struct("month_start", "seen")).alias("history"))
-
-
-def _cells(history: Column, change: int) -> Column:
-    """A change of one user in each cohort cell of these months."""
-    months = F.transform(history, lambda h: h["month_start"])
-    cohort = F.array_min(months)
-    return F.transform(months, lambda m: F.struct(
-        cohort.alias("cohort_start"), calendar_months(cohort, m).alias("retention_month"), F.lit(change).alias("change")))
-
-
-def cohort_changes(histories: DataFrame) -> DataFrame:
-    """Changes of the cohort cells' user counts by users with new months.
-
-    Every user given has a month from the current batch, which is the newest
-    one in its history; the months before it are what has been counted so far.
-    """
-    newest = F.array_max(F.transform("history", lambda h: h["seen"]))
-    known = F.filter("history", lambda h: h["seen"] < F.col("newest"))
-    changes = F.concat(_cells(F.col("history"), 1), _cells(known, -1))
-    return _summed(histories.withColumn("newest", newest).select("business_type", F.inline(changes)))
+                  .select(_group("userid"), "business_type", F.col("userid").cast("bigint"),
+                          F.coalesce(month, F.lit(int(NO_MONTH))).alias("month")))
+
+
+def _move_users(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add the batch's months to the users' histories; return the cohort cells that users enter (+1) and leave (-1)."""
+    known = [np.frombuffer(x, kind) for x, kind in zip(state.get, HISTORY.values())] if state.exists else [[], [], []]
+    orders = [[x[column].to_numpy() for column in HISTORY] for x in batches]
+    kind, user, month = (np.concatenate(x).astype(k) for x, k in zip(zip(known, *orders), HISTORY.values()))
+    new = np.arange(len(month)) >= len(known[0])
+
+    order = np.lexsort((new, month, user, kind))        # a known month stands before its repeats
+    kind, user, month, new = kind[order], user[order], month[order], new[order]
+    starts = np.r_[True, (kind[1:] != kind[:-1]) | (user[1:] != user[:-1])]
+    once = starts | np.r_[True, month[1:] != month[:-1]]
+    kind, user, month, new, starts = kind[once], user[once], month[once], new[once], starts[once]
+    state.update((kind.tobytes(), user.tobytes(), month.tobytes()))
+
+    number, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+    cohort = month[first][number]
+    before = np.minimum.reduceat(np.where(new, NO_MONTH, month), first)[number]
+    moved = ~new & (before != cohort)
+    enters = new | moved
+    yield _packed({
+        "group": key[0], "business_type": np.r_[kind[enters], kind[moved]], "cohort": np.r_[cohort[enters], before[moved]],
+        "month": np.r_[month[enters], month[moved]], "change": np.repeat([1, -1], [enters.sum(), moved.sum()])})
+
+
+def cohort_changes(months: DataFrame) -> DataFrame:
+    """Changes of the cohort cells by users with new months, from a stream of ``user_months``."""
+    moves = months.groupBy("group").applyInPandasWithState(
+        _move_users, "group INT, business_type ARRAY<INT>, cohort ARRAY<INT>, month ARRAY<INT>, change ARRAY<BIGINT>",
+        "business_types BINARY, users BINARY, months BINARY", "append", GroupStateTimeout.NoTimeout)
+    cohort, month = (F.nullif(F.col(c), F.lit(int(NO_MONTH))) for c in ("cohort", "month"))
+    return _unpacked(moves, ["business_type", "cohort", "month", "change"]).select(
+        "business_type", F.add_months(F.expr(FIRST_MONTH), cohort).alias("cohort_start"), (month - cohort).alias("retention_month"), "change")
 
 
 def _summed(changes: DataFrame) -> DataFrame:
@@ -246,8 +260,9 @@ def start_cohort_counts(orders: DataFrame, companies: DataFrame, path: str, chec
                         available_now: bool = True, whole_every: int = WHOLE_EVERY) -> StreamingQuery:
     """Keep the users of every cohort cell current at ``path`` while orders arrive."""
     write = _changelog_writer(path, _summed, whole_every)
-    writer = (user_histories(orders, companies).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, number: write(cohort_changes(batch), number)))
+    changes = cohort_changes(user_months(orders, companies))
+    writer = (changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: write(_summed(batch), number)))
     return _start(writer, available_now).start()
 
 

@@ -98,3 +98,11 @@ def test_monthly_spend_keeps_order_ids_packed_in_the_state(spark, scratch):
     assert _state_rows(query) <= S.GROUPS
     assert sorted((r.month_start.month, r.orders, r.total_spend) for r in S.read_monthly_spend(spark, scratch + "/log").collect()) == [
         (month, 5000, Decimal(7500)) for month in (1, 2, 3)]
+
+
+def test_cohort_counts_keep_users_packed_in_the_state(spark, scratch):
+    companies = spark.createDataFrame([(1, 1, True)], "id BIGINT, business_type INT, is_active BOOLEAN")
+    query = S.start_cohort_counts(_many_orders(spark, scratch + "/src"), companies, scratch + "/cells", scratch + "/ckpt")
+    assert _state_rows(query) <= S.GROUPS
+    assert sorted(map(tuple, S.read_cohort_counts(spark, scratch + "/cells").collect())) == [
+        (1, dt.date(2021, 1, 1), month, 5000) for month in (0, 1, 2)]
